@@ -89,27 +89,75 @@ def earliest_registrations(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def dashboard_reports(df: DataFrame) -> DataFrame:
-    """The four dashboard reports in one long table keyed by (report, rank).
+def report_counts(df: DataFrame) -> DataFrame:
+    """(report, value, n) for the three counted reports: domains, countries and genders.
 
-    top_domains (share among the three shown), top_countries (share null), gender_share
-    (all non-null genders) and earliest_registrations (value is the username).
+    One aggregate serves all three: each row contributes one (report, value) pair per
+    report whose value is non-null.
     """
-    doms = top_domain_share(df, 3).select(
-        F.lit("top_domains").alias("report"), "rank", F.col("domain_name").alias("value"),
-        "n", "share",
+    pairs = F.array(
+        F.struct(F.lit("top_domains").alias("report"), F.col("domain_name").alias("value")),
+        F.struct(F.lit("top_countries").alias("report"), F.col("country").alias("value")),
+        F.struct(F.lit("gender_share").alias("report"), F.col("gender").alias("value")),
     )
-    ctry = top_countries(df, 5).select(
-        F.lit("top_countries").alias("report"), "rank", F.col("country").alias("value"),
-        "n", F.lit(None).cast("double").alias("share"),
+    return (
+        df.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy("report", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    gshare = rank_rows(gender_share(df), _count_order("gender")).select(F.lit("gender_share").alias("report"), "rank", F.col("gender").alias("value"), "n", "share")
-    counted = doms.unionByName(ctry).unionByName(gshare).withColumn(
-        "registered_at", F.lit(None).cast("timestamp")
+
+
+def earliest_candidates(df: DataFrame, k: int = 5) -> DataFrame:
+    """The k earliest (registered_at instant, username) rows; merging candidate sets of
+    disjoint inputs and taking the k earliest again gives the k earliest of their union."""
+    rows = df.select("username", iso_instant(F.col("registered_at")).alias("registered_at"))
+    return earliest_of(rows, k)
+
+
+def earliest_of(rows: DataFrame, k: int = 5) -> DataFrame:
+    """The k earliest rows of (username, registered_at instant), nulls last."""
+    order = [F.col("registered_at").asc_nulls_last(), F.col("username").asc_nulls_last()]
+    return rows.select("username", "registered_at").orderBy(*order).limit(k)
+
+
+def dashboard_from_parts(counts: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The four reports from `report_counts` output and earliest-registration candidates."""
+    def top(report: str, k: int | None) -> DataFrame:
+        c = counts.where(F.col("report") == report).select(F.col("value"), F.col("n"))
+        if k is not None:
+            c = c.orderBy(F.col("n").desc(), F.col("value").asc()).limit(k)
+            # At most k rows remain before the numbering window.
+            c = c.withColumn(
+                "rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value").asc())).cast("int")
+            )
+        else:
+            c = rank_rows(c, [F.col("n").desc(), F.col("value").asc()])
+        return c.withColumn("report", F.lit(report))
+
+    doms = with_share(top("top_domains", 3))
+    ctry = top("top_countries", 5).withColumn("share", F.lit(None).cast("double"))
+    gend = with_share(top("gender_share", None))
+    counted = (
+        doms.unionByName(ctry).unionByName(gend)
+        .withColumn("registered_at", F.lit(None).cast("timestamp"))
+        .select("report", "rank", "value", F.col("n").cast("long").alias("n"), "share", "registered_at")
     )
-    early = earliest_registrations(df, 5).select(
-        F.lit("earliest_registrations").alias("report"), "rank",
+    order = [F.col("registered_at").asc_nulls_last(), F.col("username").asc_nulls_last()]
+    early = earliest.orderBy(*order).limit(5)
+    early = early.select(
+        F.lit("earliest_registrations").alias("report"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("username").alias("value"), F.lit(None).cast("long").alias("n"),
         F.lit(None).cast("double").alias("share"), "registered_at",
     )
     return counted.unionByName(early)
+
+
+def dashboard_reports(df: DataFrame) -> DataFrame:
+    """The four dashboard reports in one long table keyed by (report, rank).
+
+    top_domains (share among the three shown), top_countries (share null), gender_share
+    (all non-null genders) and earliest_registrations (value is the username).
+    """
+    return dashboard_from_parts(report_counts(df), earliest_candidates(df, 5))

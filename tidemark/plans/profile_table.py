@@ -167,3 +167,17 @@ def ensure_profile_table(
     for _ in range(2):
         ensure_table(spark, ns, table, schemas.PROFILE_TABLE_SCHEMA, location)
     return spark.table(f"{ns}.{table}").select(*COLS)
+
+
+def publish_profiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Publish every stored profile as one keyless JSON envelope message.
+
+    The messages are written to `target` (a fresh folder in the work area by default) and
+    returned with the row's profile_id so that they can be matched to their source rows.
+    """
+    from tidemark.sources.topic_sink import envelope_messages
+
+    target = target or new_work_dir(spark, "published")
+    msgs = envelope_messages(store(spark, base), COLS, keep=["profile_id"])
+    msgs.write.parquet(target)
+    return spark.read.parquet(target).select("profile_id", "key", "value")
