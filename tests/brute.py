@@ -18,6 +18,9 @@ def records(path: str) -> list[dict]:
     rows = pq.read_table(path).to_pylist()
     seen = {}
     for r in rows:
+        ts = r["timestamp"]
+        if ts is not None and ts.tzinfo is not None:
+            r["timestamp"] = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
         seen.setdefault((r["partition"], r["offset"]), r)
     return list(seen.values())
 
