@@ -55,3 +55,25 @@ def test_versions_of_a_hot_key(spark):
     assert {
         (r.id, r.offset): (r.version, r.valid_to, r.is_current, r._prev.country if r._prev else None) for r in got
     } == want
+
+
+def test_name_birth_pairs(spark):
+    from tidemark.plans.identity import name_birth_pairs
+
+    # Invented people: width, case and spacing variants of one name, and near misses.
+    rows = [
+        ("a", "Ｚoë  MARTIN", "1990-05-06T00:00:00Z"),
+        ("b", " zoë martin", "1990-05-06T11:00:00Z"),
+        ("c", "Zoë Martin", "1990-05-07T00:00:00Z"),
+        ("d", "zoë martin\t", "1990-05-06"),
+        ("e", "   ", "1990-05-06"),
+        ("f", None, "1990-05-06"),
+        ("g", "Zoë Martin", None),
+    ]
+    df = spark.createDataFrame(rows, "profile_id string, full_name string, birthday string")
+    got = sorted((r.id_a, r.id_b, r.name_key, r.birth_date) for r in name_birth_pairs(df).collect())
+    assert got == [
+        ("a", "b", "zoë martin", "1990-05-06"),
+        ("a", "d", "zoë martin", "1990-05-06"),
+        ("b", "d", "zoë martin", "1990-05-06"),
+    ]

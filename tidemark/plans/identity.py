@@ -39,17 +39,18 @@ def identity_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     )
 
 
-def same_person_candidates(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Pairs of current ids with the same normalised full name and birth date.
+def name_birth_pairs(current: DataFrame) -> DataFrame:
+    """Pairs of distinct ids (id_a < id_b) with equal normalised full name and birth date.
 
-    The output is the pairs themselves, so their number is inherent to the question; the
-    self-join is an equi-join on (name_key, birth_date) with id_a < id_b.
+    `current` holds (profile_id, full_name, birthday). Rows without a usable name or
+    birthday are left out. The output is the pairs themselves, so its size is inherent
+    to the question; the self-join is an equi-join on (name_key, birth_date).
     """
-    cur = PT.merged_profile_table(spark, base, as_of).select(
+    cur = current.select(
         "profile_id", name_key(F.col("full_name")).alias("name_key"),
         F.substring("birthday", 1, 10).alias("birth_date"),
     ).where(
-        F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("birthday").isNotNull()
+        F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("birth_date").isNotNull()
     )
     a = cur.select(F.col("profile_id").alias("id_a"), "name_key", "birth_date")
     b = cur.select(F.col("profile_id").alias("id_b"), "name_key", "birth_date")
@@ -58,6 +59,11 @@ def same_person_candidates(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     )
 
 
+def same_person_candidates(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of current ids that share a normalised full name and birth date."""
+    return name_birth_pairs(PT.merged_profile_table(spark, base, as_of))
+
+
 def digest_reidentification_audit(spark: SparkSession, base: str) -> DataFrame:
     """Stored e-mail digests that equal the digest of an address seen in clear on the topic."""
     recs = read_topic(spark, table_path(base, PT.TOPIC)).select("value")
