@@ -73,20 +73,46 @@ def flatten(mapping: Mapping[str, str | Column]) -> list[Column]:
     return out
 
 
+# Duplicated record keys are broadcast when at most this many exist; beyond it the
+# records are deduplicated with a shuffle instead.
+MAX_BROADCAST_COPY_KEYS = 2_000_000
+
+
 def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per topic record: replayed landing copies share (partition, offset).
+    """Keyed deduplication: one row per key; replayed landing copies are identical."""
+    return df.dropDuplicates(list(key))
+
 
-    Copies are identical, so any one serves. Apply it after narrowing the rows to the
-    columns a job needs so that the shuffle carries as little as possible.
+def unique_records(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """The batch topic with replayed landing copies removed, before any parsing.
+
+    The keys that occur more than once are found with a narrow aggregate over the key
+    columns alone. When there are at most `MAX_BROADCAST_COPY_KEYS` of them they are
+    broadcast: records of single keys pass an anti-join without any shuffle, and only the
+    copied records are deduplicated. Beyond that bound the whole topic is deduplicated
+    with a keyed shuffle. Later projections prune both branches to the columns they use.
     """
-    return df.dropDuplicates(list(key))
+    key = list(key)
+    copied = (
+        records.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    )
+    n = copied.count()
+    if n == 0:
+        return records
+    if n > MAX_BROADCAST_COPY_KEYS:
+        return records.dropDuplicates(key)
+    small = F.broadcast(copied)
+    single = records.join(small, key, "left_anti")
+    repeated = records.join(small, key, "left_semi").dropDuplicates(key)
+    return single.unionByName(repeated)
 
 
 def flat_profiles(records: DataFrame) -> DataFrame:
-    """Every profile of every distinct record as one flat row of all 34 leaves."""
+    """Every profile of the given (already distinct) records as one flat row of all 34
+    leaves."""
     cols = [
         F.col("p." + ".".join(path)).alias(name)
         for path, name in zip(schemas.LEAF_PATHS, schemas.LEAF_COLUMNS)
     ]
     ex = explode_profiles(records.select("partition", "offset", "value"), keep=("partition", "offset"))
-    return distinct_records(ex.select("partition", "offset", "position", *cols), PROFILE_KEY)
+    return ex.select("partition", "offset", "position", *cols)

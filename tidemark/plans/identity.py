@@ -96,7 +96,7 @@ def gender_features(p: str = "p") -> dict[str, F.Column]:
 
 def gender_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct profile with its label (female/male or null) and feature array."""
-    recs = read_topic(spark, table_path(base, PT.TOPIC)).select("partition", "offset", "value")
+    recs = M.unique_records(read_topic(spark, table_path(base, PT.TOPIC))).select("partition", "offset", "value")
     ex = M.explode_profiles(
         recs, ["gender", "name.title", "name.first", "picture.large", "nat"], keep=("partition", "offset")
     )
@@ -107,7 +107,7 @@ def gender_profiles(spark: SparkSession, base: str) -> DataFrame:
         F.when(g.isin(*GENDERS), g).alias("label"),
         classify.feature_array(feats).alias("feats"),
     )
-    return M.distinct_records(rows, M.PROFILE_KEY)
+    return rows
 
 
 def gender_imputation(spark: SparkSession, base: str, holdout=None) -> DataFrame:

@@ -111,7 +111,8 @@ HISTORY_VALUES = ["country", "email", "phone", "full_address", "username", "age"
 def versions(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every version of every valid adult profile, numbered in (timestamp, partition, offset,
     position) order, with validity intervals and the previous version's values."""
-    cand = M.distinct_records(candidates(spark, base, as_of), ["partition", "offset", "position"])
+    recs = M.unique_records(read_topic(spark, table_path(base, TOPIC)))
+    cand = profile_candidates(recs, as_of)
     return number_versions(cand.select("profile_id", *ORDER, *HISTORY_VALUES), "profile_id", HISTORY_VALUES)
 
 

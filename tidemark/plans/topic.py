@@ -1,10 +1,10 @@
 """Batch jobs over the landed topic (`profile_messages`).
 
-Record-level jobs narrow each record to the few columns they need, then drop replayed
-landing copies by (partition, offset), so the deduplicating shuffle carries small rows.
-Profile-level jobs parse only the leaves they read, explode, project, and deduplicate by
-(partition, offset, position). Jobs whose result cannot change under copies (distinct
-counts, minima, maxima) skip that shuffle altogether.
+Replayed landing copies of a record (same partition and offset) are removed once, before
+any parsing, by `messages.unique_records`: only the few copied keys are shuffled, and the
+records pass through a broadcast anti-join. Jobs then parse only the leaves they read.
+Jobs whose result cannot change under copies (distinct counts) read the landed topic as
+is.
 """
 
 from __future__ import annotations
@@ -33,15 +33,23 @@ TOPIC = "profile_messages"
 DEFAULT_AS_OF = "2026-03-15"
 
 
-def topic(spark: SparkSession, base: str) -> DataFrame:
+def landed(spark: SparkSession, base: str) -> DataFrame:
+    """The topic exactly as landed, replayed copies included."""
     return read_topic(spark, table_path(base, TOPIC))
 
 
+def topic(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct topic records: replayed landing copies removed before any parsing."""
+    return M.unique_records(landed(spark, base))
+
+
 def _profiles(
-    spark: SparkSession, base: str, paths: list[str] | None, keep=("partition", "offset", "timestamp")
+    spark: SparkSession, base: str, paths: list[str] | None,
+    keep=("partition", "offset", "timestamp"), distinct: bool = True,
 ) -> DataFrame:
-    recs = topic(spark, base).select(*keep, "value")
-    return M.explode_profiles(recs, paths, keep=keep)
+    """Exploded profiles (struct `p`, `position`) of the distinct or the landed records."""
+    src = topic(spark, base) if distinct else landed(spark, base)
+    return M.explode_profiles(src.select(*keep, "value"), paths, keep=keep)
 
 
 # ---------------------------------------------------------------- record-level jobs
@@ -54,7 +62,7 @@ def raw_message_dump(spark: SparkSession, base: str) -> DataFrame:
         F.length("value").cast("int").alias("n_bytes"),
         M.decode_payload(F.col("value")).alias("text"),
     )
-    return M.distinct_records(recs)
+    return recs
 
 
 def envelope_parse_status(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +70,7 @@ def envelope_parse_status(spark: SparkSession, base: str) -> DataFrame:
     recs = topic(spark, base).select(
         "partition", "offset", M.profile_count(F.col("value")).alias("n_profiles")
     )
-    return M.distinct_records(recs).select(
+    return recs.select(
         "partition", "offset", (F.col("n_profiles") > 0).alias("usable"), "n_profiles"
     )
 
@@ -85,7 +93,7 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """Records whose payload yields no profile, with the first reason and the text."""
     v = F.col("value")
     reason = quarantine_reason(v)
-    recs = (
+    return (
         topic(spark, base)
         .where(M.profile_count(v) == 0)
         .select(
@@ -94,13 +102,12 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
             .alias("text"),
         )
     )
-    return M.distinct_records(recs)
 
 
 def landed_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """(topic, partition, offset) groups landed more than once, with their copies."""
     return (
-        topic(spark, base)
+        landed(spark, base)
         .groupBy("topic", "partition", "offset")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
@@ -122,7 +129,6 @@ def retried_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
             F.length("value").cast("int").alias("n_bytes"),
         )
     )
-    recs = M.distinct_records(recs)
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (
         recs.groupBy("value_sha256")
@@ -141,7 +147,7 @@ def retried_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def late_records(spark: SparkSession, base: str, min_lateness_minutes: int = 10) -> DataFrame:
     """Records whose create time lags the latest earlier record of their partition."""
-    recs = M.distinct_records(topic(spark, base).select("partition", "offset", "timestamp"))
+    recs = topic(spark, base).select("partition", "offset", "timestamp")
     with_hw = running_max_before(recs, ["partition"], "offset", "timestamp", "high_water")
     lateness = F.unix_micros("high_water") - F.unix_micros("timestamp")
     return with_hw.select(
@@ -159,8 +165,7 @@ def hourly_arrivals(spark: SparkSession, base: str) -> DataFrame:
         F.col("key").isNotNull().cast("int").alias("keyed"),
     )
     return (
-        M.distinct_records(recs)
-        .groupBy("partition", "hour")
+        recs.groupBy("partition", "hour")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("n_profiles").cast("long").alias("n_profiles"),
@@ -175,10 +180,8 @@ def partition_load(spark: SparkSession, base: str) -> DataFrame:
 
     Counting per (partition, key) first is two-phase, so a hot key is combined map-side.
     """
-    recs = M.distinct_records(
-        topic(spark, base).select(
-            "partition", "offset", "key", F.coalesce(F.length("value"), F.lit(0)).alias("n_bytes")
-        )
+    recs = topic(spark, base).select(
+        "partition", "offset", "key", F.coalesce(F.length("value"), F.lit(0)).alias("n_bytes")
     )
     per_key = recs.groupBy("partition", "key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b")
@@ -209,7 +212,7 @@ def dedupe_landed_records(spark: SparkSession, base: str, out: str | None = None
     shared work area by default) and read back.
     """
     out = out or new_work_dir(spark, "landed_records")
-    recs = topic(spark, base).dropDuplicates(["topic", "partition", "offset"])
+    recs = M.unique_records(landed(spark, base), ["topic", "partition", "offset"])
     recs.withColumn("day", utc_day(F.col("timestamp"))).write.partitionBy("day").parquet(out)
     schema = schemas.TOPIC_SCHEMA.add("day", "date")
     return spark.read.schema(schema).parquet(out)
@@ -247,7 +250,7 @@ def invalid_profile_ids(spark: SparkSession, base: str) -> DataFrame:
         .when(u != F.lower(u), "upper_case")
     )
     rows = ex.select("partition", "offset", "position", u.alias("login_uuid"), issue.alias("issue"))
-    return M.distinct_records(rows.where(F.col("issue").isNotNull()), M.PROFILE_KEY)
+    return rows.where(F.col("issue").isNotNull())
 
 
 def email_issue(email: F.Column) -> F.Column:
@@ -271,7 +274,7 @@ def invalid_emails(spark: SparkSession, base: str) -> DataFrame:
     ex = _profiles(spark, base, ["email"], keep=("partition", "offset"))
     e = F.col("p.email")
     rows = ex.select("partition", "offset", "position", e.alias("email"), email_issue(e).alias("issue"))
-    return M.distinct_records(rows.where(F.col("issue").isNotNull()), M.PROFILE_KEY)
+    return rows.where(F.col("issue").isNotNull())
 
 
 def unreadable_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -284,10 +287,7 @@ def unreadable_dates(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit("registered").alias("field"), reg.alias("raw"), iso_instant(reg).isNull().alias("bad")),
     )
     rows = ex.select("partition", "offset", "position", F.inline(F.filter(fields, lambda x: x["bad"])))
-    return M.distinct_records(
-        rows.select("partition", "offset", "position", "field", "raw"),
-        [*M.PROFILE_KEY, "field"],
-    )
+    return rows.select("partition", "offset", "position", "field", "raw")
 
 
 def supplied_age_mismatch(spark: SparkSession, base: str) -> DataFrame:
@@ -301,16 +301,16 @@ def supplied_age_mismatch(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", "position",
         F.col("p.dob.age").alias("supplied_age"), computed.alias("computed_age"),
     ).where(F.abs(F.col("supplied_age") - F.col("computed_age")) > 1)
-    return M.distinct_records(rows, M.PROFILE_KEY)
+    return rows
 
 
 def username_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Usernames held by two or more valid profile ids.
 
     Distinct (username, id) pairs are formed first, so landed copies cannot inflate counts
-    and no record-level deduplication is needed.
+    and the landed topic is read as is.
     """
-    ex = _profiles(spark, base, ["login.uuid", "login.username"], keep=())
+    ex = _profiles(spark, base, ["login.uuid", "login.username"], keep=(), distinct=False)
     pairs = ex.select(
         F.col("p.login.username").alias("username"), canonical_uuid(F.col("p.login.uuid")).alias("id")
     ).where(F.col("username").isNotNull() & F.col("id").isNotNull())
@@ -326,7 +326,7 @@ def most_updated_profiles(spark: SparkSession, base: str, k: int = 10) -> DataFr
     """The k profile ids sent most often, with profile and record counts."""
     ex = _profiles(spark, base, ["login.uuid"], keep=("partition", "offset"))
     rows = ex.select("partition", "offset", "position", canonical_uuid(F.col("p.login.uuid")).alias("profile_id"))
-    rows = M.distinct_records(rows.where(F.col("profile_id").isNotNull()), M.PROFILE_KEY)
+    rows = rows.where(F.col("profile_id").isNotNull())
     per_record = rows.groupBy("profile_id", "partition", "offset").agg(F.count(F.lit(1)).alias("c"))
     per_id = per_record.groupBy("profile_id").agg(
         F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_records")
@@ -343,9 +343,9 @@ def most_updated_profiles(spark: SparkSession, base: str, k: int = 10) -> DataFr
 def approx_distinct_profiles_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct valid profile ids per UTC day (HyperLogLog++, ~1% error).
 
-    Copies of a record carry the same ids, so no deduplication is needed.
+    Copies of a record carry the same ids, so the landed topic is read as is.
     """
-    ex = _profiles(spark, base, ["login.uuid"], keep=("timestamp",))
+    ex = _profiles(spark, base, ["login.uuid"], keep=("timestamp",), distinct=False)
     rows = ex.select(
         utc_day(F.col("timestamp")).alias("day"), canonical_uuid(F.col("p.login.uuid")).alias("id")
     ).where(F.col("id").isNotNull())
@@ -364,7 +364,6 @@ def unknown_envelope_keys(spark: SparkSession, base: str) -> DataFrame:
         F.array_remove(env_keys, "results").alias("env"),
         F.when(env_keys.isNotNull(), prof_keys).alias("prof"),
     )
-    recs = M.distinct_records(recs)
     env = recs.select(F.lit("envelope").alias("level"), F.explode("env").alias("key_name"))
     prof = recs.select(F.explode("prof").alias("ks")).select(
         F.lit("profile").alias("level"), F.explode("ks").alias("key_name")
@@ -377,19 +376,16 @@ def combined_projection(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_
     leaves = sorted(set(P.PROFILE_LEAVES) | {"email"})
     ex = _profiles(spark, base, leaves, keep=("partition", "offset"))
     rows = ex.select("partition", "offset", "position", *P.combined_columns(as_of))
-    rows = M.distinct_records(P.age_filter(rows), M.PROFILE_KEY)
+    rows = P.age_filter(rows)
     return rows.select(*schemas.COMBINED_COLUMNS)
 
 
 def ingest_filter_counts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """How many profiles the profile job drops at each filter and how many it keeps."""
     ex = _profiles(spark, base, ["dob.date", "login.uuid"], keep=("partition", "offset"))
-    rows = M.distinct_records(
-        ex.select(
-            "partition", "offset", "position", P.profile_age(as_of).alias("age"),
-            canonical_uuid(F.col("p.login.uuid")).alias("key"),
-        ),
-        M.PROFILE_KEY,
+    rows = ex.select(
+        "partition", "offset", "position", P.profile_age(as_of).alias("age"),
+        canonical_uuid(F.col("p.login.uuid")).alias("key"),
     )
     adult = F.col("age") > 13
     totals = rows.agg(
