@@ -32,7 +32,9 @@ def number_versions(
     """
     ts = order[0]
     vals = list(values)
-    b = df.withColumn("_bucket", utc_hour(F.col(ts)))
+    # One shuffle by (key, bucket) feeds both the bucket aggregate and the per-row window,
+    # so the input is computed once and a hot key spreads over its hours.
+    b = df.withColumn("_bucket", utc_hour(F.col(ts))).repartition(key, "_bucket")
     row = F.struct(*[F.col(v) for v in vals])
     ord_struct = F.struct(*[F.col(o) for o in order])
     per_bucket = b.groupBy(key, "_bucket").agg(

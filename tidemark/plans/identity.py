@@ -116,7 +116,8 @@ def gender_imputation(spark: SparkSession, base: str, holdout=None) -> DataFrame
     Trained on all labelled profiles except those matching `holdout` (a Column predicate),
     which are then predicted too so that accuracy can be measured on them.
     """
-    rows = gender_profiles(spark, base)
+    # Parsed once and written to the shared work area: training and scoring both read it.
+    rows = gender_profiles(spark, base).checkpoint(eager=True)
     labelled = rows.where(F.col("label").isNotNull())
     train_rows = labelled if holdout is None else labelled.where(~holdout)
     target = rows.where(F.col("label").isNull())

@@ -388,17 +388,19 @@ def ingest_filter_counts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS
         canonical_uuid(F.col("p.login.uuid")).alias("key"),
     )
     adult = F.col("age") > 13
-    totals = rows.agg(
+    # One pass: per key (null included) the stage counts, then their totals and the number
+    # of kept keys. The per-key aggregate is two-phase, so a hot key is combined map-side.
+    per_key = rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("profiles"),
         F.count_if(F.col("age").isNull()).alias("no_age"),
         F.count_if(F.col("age") <= 13).alias("underage"),
         F.count_if(adult & F.col("key").isNull()).alias("no_key"),
         F.count_if(adult & F.col("key").isNotNull()).alias("kept"),
     )
-    keys = rows.where(adult & F.col("key").isNotNull()).select("key").distinct().agg(
-        F.count(F.lit(1)).alias("upserted")
+    both = per_key.agg(
+        *[F.sum(c).alias(c) for c in ["profiles", "no_age", "underage", "no_key", "kept"]],
+        F.count_if(F.col("kept") > 0).alias("upserted"),
     )
-    both = totals.withColumn("_k", F.lit(0)).join(F.broadcast(keys.withColumn("_k", F.lit(0))), "_k")
     stages = ["profiles", "no_age", "underage", "no_key", "kept", "superseded", "upserted"]
     both = both.withColumn("superseded", F.col("kept") - F.col("upserted"))
     return both.select(
