@@ -23,8 +23,12 @@ TOPIC = "profile_messages"
 DEFAULT_AS_OF = "2026-03-15"
 
 
-def _topic(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return topic_stream(spark, table_path(base, TOPIC), max_files_per_trigger=max_files_per_trigger)
+# Files per micro-batch: a backlog is worked off in bounded batches rather than one.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def _topic(spark: SparkSession, base: str) -> DataFrame:
+    return topic_stream(spark, table_path(base, TOPIC), max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
 def analytics_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

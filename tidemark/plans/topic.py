@@ -213,7 +213,10 @@ def dedupe_landed_records(spark: SparkSession, base: str, out: str | None = None
     """
     out = out or new_work_dir(spark, "landed_records")
     recs = M.unique_records(landed(spark, base), ["topic", "partition", "offset"])
-    recs.withColumn("day", utc_day(F.col("timestamp"))).write.partitionBy("day").parquet(out)
+    # Sorting each task's rows by day keeps one open file per task at a time, with no
+    # shuffle of the payloads.
+    dated = recs.withColumn("day", utc_day(F.col("timestamp"))).sortWithinPartitions("day")
+    dated.write.partitionBy("day").parquet(out)
     schema = schemas.TOPIC_SCHEMA.add("day", "date")
     return spark.read.schema(schema).parquet(out)
 

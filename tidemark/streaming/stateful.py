@@ -19,12 +19,19 @@ def hourly_window(ts: str = "timestamp") -> F.Column:
     return F.window(F.col(ts), "1 hour")
 
 
+def _bounded_by(records: DataFrame, lateness: str | None) -> DataFrame:
+    """With `lateness`, records later than that behind the newest record time are dropped
+    and the state of closed hours is released; without it every record counts and the
+    hourly state is kept."""
+    return records if lateness is None else records.withWatermark("timestamp", lateness)
+
+
 def hot_key_alerts(
     records: DataFrame, out: str, checkpoint: str, threshold: int = 20, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool = True, lateness: str | None = None,
 ) -> StreamingQuery:
     """Alert on (hour, profile id) pairs with at least `threshold` profiles, as they fill."""
-    prof = valid_profiles(dedupe(records, dedupe_records))
+    prof = valid_profiles(dedupe(_bounded_by(records, lateness), dedupe_records))
     agg = prof.groupBy(hourly_window().alias("w"), "profile_id").agg(F.count(F.lit(1)).alias("n"))
     agg = agg.select(F.col("w.start").alias("window_start"), "profile_id", "n")
     return update_log(agg, out, checkpoint, bounded, where=F.col("n") >= threshold)
@@ -38,10 +45,11 @@ def read_latest_counts(spark: SparkSession, out: str, key: list[str], schema: st
 
 def windowed_country_counts(
     records: DataFrame, out: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool = True, lateness: str | None = None,
 ) -> StreamingQuery:
-    """Analytics rows per UTC hour of record time and country, however late they arrive."""
-    rows = analytics_rows(dedupe(records, dedupe_records), as_of, coordinates=True)
+    """Analytics rows per UTC hour of record time and country, however late they arrive
+    (unless `lateness` bounds it)."""
+    rows = analytics_rows(dedupe(_bounded_by(records, lateness), dedupe_records), as_of, coordinates=True)
     agg = rows.groupBy(hourly_window().alias("w"), "country").agg(F.count(F.lit(1)).alias("n"))
     agg = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country", "n"
