@@ -210,3 +210,38 @@ def test_new_vs_updated_stream(spark, odd):
     new = collections.Counter(o[0].replace(minute=0, second=0, microsecond=0) for o in first.values())
     want = [(h, new[h], n - new[h]) for h, n in per_hour.items()]
     assert rows_of(S.new_vs_updated_profiles_stream(spark, odd)) == srt(want)
+
+
+def test_deduped_analytics_stream(spark, odd):
+    seen = set()
+    want = []
+    for rec in sorted(brute.records(path(odd)), key=lambda r: (r["partition"], r["offset"])):
+        v = rec["value"]
+        if v is None or v in seen:
+            continue
+        seen.add(v)
+        for e in brute.elements(v) or []:
+            def t(p, e=e):
+                return brute.text_leaf(e, p)
+
+            want.append((t("login.uuid"), t("gender"), brute.join_ws(" ", t("name.last"), t("name.first")),
+                         t("login.username"), brute.domain(t("email")), t("location.country"),
+                         brute.age(t("dob.date"), AS_OF), t("registered.date")))
+    assert rows_of(S.deduped_analytics_stream(spark, odd)) == srt(want)
+
+
+def test_domain_migrations(spark, base):
+    seq = collections.defaultdict(list)
+    for rec, i, e in brute.profiles(path(base)):
+        k = brute.canonical(brute.text_leaf(e, "login.uuid"))
+        d = brute.domain(brute.text_leaf(e, "email"))
+        if k and d is not None:
+            seq[k].append(((rec["timestamp"], rec["partition"], rec["offset"], i), d.strip().lower()))
+    moves = collections.defaultdict(list)
+    for k, xs in seq.items():
+        xs.sort()
+        for (_, a), (_, b) in zip(xs, xs[1:]):
+            if a != b:
+                moves[(a, b)].append(k)
+    want = [(a, b, len(ks), len(set(ks))) for (a, b), ks in moves.items()]
+    assert rows_of(T.domain_migrations(spark, base)) == srt(want)

@@ -17,6 +17,7 @@ from tidemark.functions import (
     age_years,
     birth_date,
     canonical_uuid,
+    email_domain,
     is_uuid,
     iso_instant,
     sha256_hex,
@@ -411,3 +412,27 @@ def ingest_filter_counts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS
             F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n")) for s in stages])
         )
     )
+
+
+def domain_migrations(spark: SparkSession, base: str) -> DataFrame:
+    """Moves between e-mail providers: (old_domain, new_domain) transitions between
+    consecutive sightings of the same valid profile id, with their count and people.
+
+    Domains are compared lower-cased and trimmed; sightings without a domain are skipped,
+    so a move is counted between the surrounding known domains. Sightings are ordered by
+    (timestamp, partition, offset, position) and numbered per (id, hour) bucket, so a hot
+    id does not land in one task.
+    """
+    from tidemark.operators.versions import number_versions
+
+    ex = _profiles(spark, base, ["login.uuid", "email"])
+    rows = ex.select(
+        canonical_uuid(F.col("p.login.uuid")).alias("profile_id"),
+        "timestamp", "partition", "offset", "position",
+        F.lower(F.trim(email_domain(F.col("p.email")))).alias("domain"),
+    ).where(F.col("profile_id").isNotNull() & F.col("domain").isNotNull())
+    v = number_versions(rows, "profile_id", ["domain"])
+    moves = v.where(F.col("_prev").isNotNull() & (F.col("_prev.domain") != F.col("domain")))
+    return moves.groupBy(F.col("_prev.domain").alias("old_domain"), F.col("domain").alias("new_domain")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("profile_id").alias("n_ids")
+    )
