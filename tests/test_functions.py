@@ -104,3 +104,15 @@ def test_domain_uuid_and_email_issues(spark):
     assert [r[0] for r in u.select(canonical_uuid(F.col("u"))).collect()] == [
         "00000000-0000-4000-8000-00000000000a", None, None, None
     ]
+
+
+def test_pseudonymise_and_conform(spark):
+    df = spark.createDataFrame(
+        [("00000000-0000-4000-8000-00000000000A", "a@b.c", None, "", 14.0), ("not-a-uuid", None, "1", "x", None)],
+        "profile_id string, email string, phone string, full_address string, age double",
+    )
+    out = P.conform_types(P.pseudonymise(df)).collect()
+    assert out[0].profile_id == "00000000-0000-4000-8000-00000000000a" and out[1].profile_id is None
+    assert out[0].email == hashlib.sha256(b"a@b.c").hexdigest() and out[1].email is None
+    assert out[0].full_address == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+    assert out[0].age == 14 and out[1].age is None

@@ -107,6 +107,17 @@ def keyed_profile_columns(as_of: AsOf = None) -> list[Column]:
     return profile_columns(as_of, key=canonical_uuid(leaf("login.uuid")))
 
 
+def pseudonymise(df: DataFrame, columns=("email", "phone", "full_address")) -> DataFrame:
+    """Replace the given text columns with their SHA-256 hex digests; nulls stay null."""
+    return df.withColumns({c: sha256_hex(F.col(c)) for c in columns})
+
+
+def conform_types(df: DataFrame, key: str = "profile_id") -> DataFrame:
+    """Types the keyed table declares: the key as a canonical lower-case UUID (null when
+    malformed, so that the key filter drops it) and age as int."""
+    return df.withColumns({key: canonical_uuid(F.col(key)), "age": F.col("age").cast("int")})
+
+
 def age_filter(df: DataFrame, above: int = 13) -> DataFrame:
     """Keep rows with age greater than `above`; a null age is dropped."""
     return df.where(F.col("age") > above)

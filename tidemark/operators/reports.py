@@ -70,6 +70,11 @@ def top_domain_share(df: DataFrame, k: int = 3) -> DataFrame:
     return with_share(top).select("rank", "domain_name", "n", "share")
 
 
+def top_domains(df: DataFrame, k: int = 3) -> DataFrame:
+    """The k most frequent e-mail domains."""
+    return top_counts(df, "domain_name", k).select("rank", "domain_name", "n")
+
+
 def top_countries(df: DataFrame, k: int = 5) -> DataFrame:
     """The k countries with the most rows."""
     return top_counts(df, "country", k).select("rank", "country", "n")

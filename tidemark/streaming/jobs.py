@@ -31,6 +31,20 @@ def _start(writer, checkpoint: str, bounded: bool, name: str | None = None) -> S
     return w.start()
 
 
+def stream_pipeline(
+    records: DataFrame, transform, fmt: str, checkpoint: str, bounded: bool = True,
+    output_mode: str = "append", options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Run `transform` over a streaming source into a sink of format `fmt`.
+
+    The checkpoint records offsets and commits per micro-batch, so a restart resumes after
+    the last committed batch. Sink options (path, topic, ...) pass through `options`.
+    """
+    rows = transform(records)
+    w = rows.writeStream.format(fmt).outputMode(output_mode).options(**(options or {}))
+    return _start(w, checkpoint, bounded)
+
+
 def dedupe(records: DataFrame, enabled: bool = True) -> DataFrame:
     """Drop replayed landing copies of a record, across micro-batches and restarts."""
     return records.dropDuplicates(["partition", "offset"]) if enabled else records
@@ -55,8 +69,10 @@ def analytics_ingest(
     The file sink commits each batch in its own metadata log, so a restart from the
     checkpoint neither loses nor re-inserts committed rows.
     """
-    rows = analytics_rows(dedupe(records, dedupe_records), as_of)
-    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
+    return stream_pipeline(
+        records, lambda r: analytics_rows(dedupe(r, dedupe_records), as_of), "parquet",
+        checkpoint, bounded, options={"path": table},
+    )
 
 
 def profile_upsert_log(
@@ -68,8 +84,10 @@ def profile_upsert_log(
     Keyless and underage profiles are dropped before this keyed write. The current table is
     the log resolved by key over the stored table (`compact_profile_table`).
     """
-    rows = profile_candidates(dedupe(records, dedupe_records), as_of)
-    return _start(rows.writeStream.format("parquet").option("path", log), checkpoint, bounded)
+    return stream_pipeline(
+        records, lambda r: profile_candidates(dedupe(r, dedupe_records), as_of), "parquet",
+        checkpoint, bounded, options={"path": log},
+    )
 
 
 def compact_profile_table(spark: SparkSession, stored: DataFrame, log: str, out: str) -> DataFrame:
