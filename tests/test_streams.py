@@ -94,3 +94,12 @@ def test_json_export_replay_safe(spark, odd):
 
 def test_reports_of_analytics_docs_unchanged_by_stream_helpers(spark, odd):
     assert A.dashboard_reports(spark, odd).count() > 0
+
+
+def test_dedupe_with_processing_time_horizon(spark, odd):
+    folder = split_topic(f"{odd}/profile_messages.parquet", 3)
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = topic_stream(spark, folder, max_files_per_trigger=1)
+    await_all([jobs.analytics_ingest(src, f"{work}/t", f"{work}/ck", AS_OF, dedupe_records="1 day")])
+    out = spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/t")
+    assert multiset(out) == multiset(batch_analytics(spark, odd))

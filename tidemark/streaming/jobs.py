@@ -3,9 +3,10 @@
 Every job takes the topic path, its output folders and a checkpoint folder, and runs with
 `trigger(availableNow=True)` when `bounded` (process what is there, then stop) or with the
 default micro-batch trigger otherwise. Landed topics may hold replayed copies of a record;
-`dedupe_records` drops them with a keyed streaming deduplication on (partition, offset),
-whose state holds one small key per record. A Kafka source never repeats a
-(partition, offset), so pass `dedupe_records=False` there.
+`dedupe_records` drops them with a keyed streaming deduplication on (partition, offset):
+`True` keeps one small key per record as state, a duration such as "1 day" bounds that
+state by processing time, and `False` turns it off, as suits a Kafka source, which never
+repeats a (partition, offset).
 """
 
 from __future__ import annotations
@@ -45,9 +46,22 @@ def stream_pipeline(
     return _start(w, checkpoint, bounded)
 
 
-def dedupe(records: DataFrame, enabled: bool = True) -> DataFrame:
-    """Drop replayed landing copies of a record, across micro-batches and restarts."""
-    return records.dropDuplicates(["partition", "offset"]) if enabled else records
+def dedupe(records: DataFrame, enabled: bool | str = True) -> DataFrame:
+    """Drop replayed landing copies of a record, across micro-batches and restarts.
+
+    `True` keeps every seen (partition, offset) key as state, which is exact. A duration
+    such as "1 day" keeps a key only that long in processing time: copies landing within
+    the horizon are dropped, no record is ever discarded as late, and the state stays
+    bounded by the records of one horizon. `False` turns deduplication off (Kafka sources
+    never repeat a key).
+    """
+    if enabled is False:
+        return records
+    key = ["partition", "offset"]
+    if enabled is True:
+        return records.dropDuplicates(key)
+    seen = records.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", enabled)
+    return seen.dropDuplicatesWithinWatermark(key).drop("_arrival")
 
 
 def analytics_rows(
