@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,11 +41,8 @@ def running_max_before(
     )
     return (
         blocked.join(carry, [*g, "_blk"])
-        .withColumn(out, _greatest_nullable(inner, F.col("_carry")))
+        # greatest() skips nulls: null only for the first row of a group.
+        .withColumn(out, F.greatest(inner, F.col("_carry")))
         .drop("_blk", "_carry")
     )
 
-
-def _greatest_nullable(a: Column, b: Column) -> Column:
-    """greatest() that skips nulls and is null only when both are."""
-    return F.greatest(a, b)

@@ -20,7 +20,8 @@ from tidemark.functions import (
     full_name,
     sha256_hex,
 )
-from tidemark.operators.messages import leaf
+from tidemark.operators.messages import explode_profiles, leaf
+from tidemark.operators.upsert import ORDER
 
 AsOf = str | _dt.date | Column | None
 
@@ -126,3 +127,15 @@ def age_filter(df: DataFrame, above: int = 13) -> DataFrame:
 def key_not_null_filter(df: DataFrame, key: str = "profile_id") -> DataFrame:
     """Drop rows without a key ahead of a keyed write."""
     return df.where(F.col(key).isNotNull())
+
+
+def profile_candidates(records: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Eligible keyed rows of a topic DataFrame, with their ordering columns.
+
+    Works on batch and streaming DataFrames alike.
+    """
+    ex = explode_profiles(
+        records.select("partition", "offset", "timestamp", "value"), PROFILE_LEAVES
+    )
+    rows = ex.select(*ORDER, *keyed_profile_columns(as_of))
+    return key_not_null_filter(age_filter(rows))

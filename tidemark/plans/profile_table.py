@@ -16,6 +16,7 @@ from tidemark import schemas
 from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
 from tidemark.operators import reports
+from tidemark.operators.profiles import profile_candidates
 from tidemark.operators.upsert import ORDER, latest_per_key, merge_over_store
 from tidemark.operators.versions import number_versions
 from tidemark.session import new_work_dir
@@ -31,18 +32,6 @@ def store(spark: SparkSession, base: str) -> DataFrame:
     return read_profile_store(spark, table_path(base, STORE)).select(*COLS)
 
 
-def profile_candidates(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Eligible keyed rows of a topic DataFrame, with their ordering columns.
-
-    Works on batch and streaming DataFrames alike.
-    """
-    ex = M.explode_profiles(
-        records.select("partition", "offset", "timestamp", "value"), P.PROFILE_LEAVES
-    )
-    rows = ex.select(*ORDER, *P.keyed_profile_columns(as_of))
-    return P.key_not_null_filter(P.age_filter(rows))
-
-
 def candidates(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, until: str | _dt.datetime | None = None
 ) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import schemas
+from tidemark.functions import canonical_uuid
 from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
 from tidemark.operators import upsert
-from tidemark.plans.profile_table import profile_candidates
-from tidemark.streaming.source import await_all
+from tidemark.operators.profiles import profile_candidates
 
 
 def _start(writer, checkpoint: str, bounded: bool, name: str | None = None) -> StreamingQuery:
@@ -205,8 +205,6 @@ def update_log(agg: DataFrame, out: str, checkpoint: str, bounded: bool, where=N
 
 def valid_profiles(records: DataFrame) -> DataFrame:
     """(partition, offset, timestamp, position, profile_id) for profiles with a valid key."""
-    from tidemark.functions import canonical_uuid
-
     ex = M.explode_profiles(records.select("partition", "offset", "timestamp", "value"), ["login.uuid"])
     return ex.select(
         "partition", "offset", "timestamp", "position",
@@ -214,10 +212,6 @@ def valid_profiles(records: DataFrame) -> DataFrame:
     ).where(F.col("profile_id").isNotNull())
 
 
-def run(queries: list[StreamingQuery]) -> None:
-    await_all(queries)
-
-
 def start_from_latest(spark: SparkSession, records: DataFrame, topic_path: str, marker: str) -> DataFrame:
     """Keep only records after the end of the topic as it stood at first start.
 
