@@ -77,3 +77,15 @@ def test_name_birth_pairs(spark):
         ("a", "d", "zoë martin", "1990-05-06"),
         ("b", "d", "zoë martin", "1990-05-06"),
     ]
+
+
+def test_components_of_a_long_chain(spark):
+    from tidemark.operators.graph import connected_components
+
+    # Invented ids: a chain of 64 linked pairwise through shared attributes, plus a loner.
+    ids = [f"n{i:03d}" for i in range(64)]
+    members = [(ids[i], f"a{i}") for i in range(63)] + [(ids[i + 1], f"a{i}") for i in range(63)]
+    nodes = spark.createDataFrame([(i,) for i in ids + ["z"]], "id string")
+    mem = spark.createDataFrame(members, "id string, attr string")
+    got = {r.id: r.label for r in connected_components(nodes, mem, max_iterations=15).collect()}
+    assert got == {**{i: "n000" for i in ids}, "z": "z"}

@@ -2,9 +2,12 @@
 
 Ids are linked through shared attribute values (digests). Rather than emitting every pair
 of ids that share a value, which is quadratic in the group size, each iteration takes the
-minimum label per attribute value and then the minimum over each id's values. Labels only
-decrease, so the loop stops when no label changes; the result labels each id with the
-smallest id of its component. Each iteration's labels are checkpointed to cut lineage.
+minimum label per attribute value and then the minimum over each id's values, and then
+replaces each label by the label of that label (pointer jumping), so long chains collapse
+in a number of rounds that grows with the logarithm of their length. Labels only decrease
+and always name an id of the same component, so the loop stops when no label changes,
+with each id labelled by the smallest id of its component. Each iteration's labels are
+checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -26,9 +29,14 @@ def connected_components(
     for _ in range(max_iterations):
         per_attr = links.join(labels, "id").groupBy("attr").agg(F.min("label").alias("m"))
         per_id = links.join(per_attr, "attr").groupBy("id").agg(F.min("m").alias("m"))
+        step = labels.join(per_id, "id", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: take the label's own label, so chains shrink geometrically.
+        hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
         new = (
-            labels.join(per_id, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
+            step.join(hop, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
