@@ -1,4 +1,4 @@
-"""Plain-Python statements of the parse and projection rules, used as test references."""
+"""Plain-Python statements of the parse and projection rules, used as brute-force test oracles."""
 
 from __future__ import annotations
 

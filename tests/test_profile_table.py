@@ -1,4 +1,4 @@
-"""Keyed profile table, history and identity jobs against plain-Python references."""
+"""Keyed profile table, history and identity jobs against brute-force Python versions."""
 
 import collections
 import datetime as dt
