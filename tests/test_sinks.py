@@ -88,3 +88,22 @@ def test_watermarked_counts_only_closed_hours(spark, odd):
         assert r.window_end - r.window_start == datetime.timedelta(hours=1)
         assert r.n <= per_hour[r.window_start]
         assert r.window_end <= newest
+
+
+def test_bucketed_store_merges_without_shuffling_the_store(spark, odd):
+    from tidemark.operators.upsert import merge_over_store
+    from tidemark.sources.catalog import write_keyed_table
+
+    loc = tempfile.mkdtemp(prefix="bucketed-") + "/store"
+    write_keyed_table(PT.store(spark, odd), "bucketed_store", "profile_id", 8, loc)
+    cols = schemas.PROFILE_COLUMNS
+    cands = PT.candidates(spark, odd)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bucketed = merge_over_store(spark.table("bucketed_store"), cands, "profile_id", cols)
+        plain = merge_over_store(PT.store(spark, odd), cands, "profile_id", cols)
+        exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (bucketed, plain)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert exchanges[0] < exchanges[1]
+    assert multiset(bucketed) == multiset(plain) == multiset(PT.merged_profile_table(spark, odd))

@@ -34,18 +34,15 @@ def merge_over_store(
 ) -> DataFrame:
     """Store rows replaced whole by the latest update of their key; other rows stay.
 
-    Store rows rank below every update: the first ordering field is the source (0 store,
-    1 update).
+    The updates are resolved to one row per key first (two-phase, so a hot key is reduced
+    map-side), then full-outer-joined onto the store. When the store is a table bucketed
+    by `key`, the join reads it in place and only the resolved updates are shuffled.
     """
     cols = list(columns)
-    null_order = [F.lit(None).cast(updates.schema[o].dataType).alias(o) for o in order]
-    s = store.select(*cols, F.struct(F.lit(0).alias("_src"), *null_order).alias("_ord"))
-    u = updates.select(*cols, F.struct(F.lit(1).alias("_src"), *[F.col(o) for o in order]).alias("_ord"))
     rest = [c for c in cols if c != key]
-    return (
-        s.unionByName(u)
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*rest), F.col("_ord")).alias("_row"))
-        .select(*[F.col(key)] + [F.col("_row." + c).alias(c) for c in rest])
-        .select(*cols)
-    )
+    latest = latest_per_key(updates, key, cols, order).withColumn("_upd", F.lit(True))
+    j = store.select(*cols).alias("s").join(latest.alias("u"), key, "full_outer")
+    taken = F.col("u._upd").isNotNull()
+    return j.select(
+        F.col(key), *[F.when(taken, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in rest]
+    ).select(*cols)

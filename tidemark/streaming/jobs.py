@@ -104,11 +104,23 @@ def profile_upsert_log(
     )
 
 
-def compact_profile_table(spark: SparkSession, stored: DataFrame, log: str, out: str) -> DataFrame:
-    """Write the merged keyed table: stored rows replaced by their latest logged row."""
+def compact_profile_table(
+    spark: SparkSession, stored: DataFrame, log: str, out: str,
+    table: str | None = None, buckets: int | None = None,
+) -> DataFrame:
+    """Write the merged keyed table: stored rows replaced by their latest logged row.
+
+    With `table` and `buckets`, the result is a catalog table bucketed by profile_id, so
+    the next merge reads it without a shuffle.
+    """
+    from tidemark.sources.catalog import write_keyed_table
+
     cols = schemas.PROFILE_COLUMNS
     logged = spark.read.parquet(log)
     merged = upsert.merge_over_store(stored.select(*cols), logged, "profile_id", cols)
+    if table and buckets:
+        write_keyed_table(merged, table, "profile_id", buckets, out)
+        return spark.table(table).select(*cols)
     merged.write.parquet(out)
     return spark.read.parquet(out).select(*cols)
 
