@@ -62,3 +62,28 @@ def test_digests_equal_hashlib(spark, texts):
 def test_schema_has_34_leaves():
     assert len(schemas.LEAF_PATHS) == 34
     assert schemas.envelope_schema(["login.uuid"]).simpleString() == "struct<results:array<struct<login:struct<uuid:string>>>>"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    from pyspark.sql import types as T
+
+    from tidemark.plans import topic
+
+    def norm(df):
+        cols = [
+            F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+    jobs = [A.registrations_by_year_country, A.daily_domain_counts, A.earliest_registrations,
+            topic.hourly_arrivals, topic.supplied_age_mismatch]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([norm(j(spark, odd)) for j in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
