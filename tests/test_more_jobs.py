@@ -62,7 +62,8 @@ def test_quarantine(spark, base):
                     res = o.get("results") if isinstance(o, dict) else None
                     reason = "no_results" if not isinstance(res, list) or not res else "bad_element"
         want.append((r["partition"], r["offset"], r["timestamp"], reason, text))
-    assert rows_of(T.quarantine_bad_messages(spark, base)) == srt(want)
+    assert rows_of(T.quarantined_records(spark, base)) == srt(want)
+    assert rows_of(S.quarantine_bad_messages(spark, base)) == srt(want)
 
 
 def test_null_rates_emails_ages_usernames(spark, base):

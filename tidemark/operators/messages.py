@@ -116,3 +116,30 @@ def flat_profiles(records: DataFrame) -> DataFrame:
     ]
     ex = explode_profiles(records.select("partition", "offset", "value"), keep=("partition", "offset"))
     return ex.select("partition", "offset", "position", *cols)
+
+
+def quarantine_reason(value: Column) -> Column:
+    """First reason a payload yields no profile (only meaningful when it yields none)."""
+    text = decode_payload(value)
+    raw = F.from_json(text, "results array<string>")["results"]
+    return (
+        F.when(value.isNull(), "null_value")
+        .when(F.length(value) == 0, "empty_value")
+        .when(text.isNull(), "not_utf8")
+        .when(text.startswith("﻿") | F.try_parse_json(text).isNull(), "not_json")
+        .when(F.coalesce(F.size(raw), F.lit(0)) == 0, "no_results")
+        .otherwise("bad_element")
+    )
+
+
+def quarantine(records: DataFrame) -> DataFrame:
+    """(partition, offset, timestamp, reason, text) of records that yield no profile.
+
+    text is the decoded payload, null when the payload is null, empty or not UTF-8.
+    """
+    v = F.col("value")
+    reason = quarantine_reason(v)
+    return records.where(profile_count(v) == 0).select(
+        "partition", "offset", "timestamp", reason.alias("reason"),
+        F.when(~reason.isin("null_value", "empty_value", "not_utf8"), decode_payload(v)).alias("text"),
+    )

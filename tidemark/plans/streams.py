@@ -39,6 +39,19 @@ def analytics_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Dat
     return spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/table")
 
 
+def quarantine_bad_messages(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Set aside records that yield no profile, with the reason, while usable records flow
+    on into the analytics table; returns the quarantine table."""
+    work = new_work_dir(spark, "quarantine")
+    q = jobs.ingest_with_quarantine(
+        _topic(spark, base), f"{work}/analytics", f"{work}/quarantine", f"{work}/checkpoint", as_of
+    )
+    await_all([q])
+    schema = "partition int, offset long, timestamp timestamp, reason string, text string, batch_id long"
+    cols = ["partition", "offset", "timestamp", "reason", "text"]
+    return spark.read.schema(schema).parquet(f"{work}/quarantine").select(*cols)
+
+
 def profile_table_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stream the topic into the keyed profile table over the stored table.
 
@@ -81,8 +94,10 @@ def resume_after_stop(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     points = O.resume_points(O.offsets_log(spark, base))
     q = jobs.resume_analytics(_topic(spark, base), points, f"{work}/table", f"{work}/checkpoint", as_of)
     await_all([q])
-    cols = ["partition", "offset", "position", *schemas.ANALYTICS_COLUMNS]
-    return spark.read.parquet(f"{work}/table").select(*cols)
+    schema = "partition int, offset long, position int, " + ", ".join(
+        f"{c} {'int' if c == 'age' else 'string'}" for c in schemas.ANALYTICS_COLUMNS
+    )
+    return spark.read.schema(schema).parquet(f"{work}/table")
 
 
 def deduped_analytics_stream(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

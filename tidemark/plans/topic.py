@@ -76,33 +76,9 @@ def envelope_parse_status(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def quarantine_reason(value: F.Column) -> F.Column:
-    """First reason a payload yields no profile (only meaningful when it yields none)."""
-    text = M.decode_payload(value)
-    raw = F.from_json(text, "results array<string>")["results"]
-    return (
-        F.when(value.isNull(), "null_value")
-        .when(F.length(value) == 0, "empty_value")
-        .when(text.isNull(), "not_utf8")
-        .when(text.startswith("﻿") | F.try_parse_json(text).isNull(), "not_json")
-        .when(F.coalesce(F.size(raw), F.lit(0)) == 0, "no_results")
-        .otherwise("bad_element")
-    )
-
-
-def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Records whose payload yields no profile, with the first reason and the text."""
-    v = F.col("value")
-    reason = quarantine_reason(v)
-    return (
-        topic(spark, base)
-        .where(M.profile_count(v) == 0)
-        .select(
-            "partition", "offset", "timestamp", reason.alias("reason"),
-            F.when(~reason.isin("null_value", "empty_value", "not_utf8"), M.decode_payload(v))
-            .alias("text"),
-        )
-    )
+def quarantined_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose payload yields no profile, with the first reason and the text (batch)."""
+    return M.quarantine(topic(spark, base))
 
 
 def landed_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -89,6 +89,28 @@ def analytics_ingest(
     )
 
 
+def ingest_with_quarantine(
+    records: DataFrame, table: str, quarantine: str, checkpoint: str, as_of=None,
+    bounded: bool = True, dedupe_records: bool | str = True,
+) -> StreamingQuery:
+    """Split every micro-batch: records that yield no profile go to the quarantine table
+    with their reason, the profiles of the others flow on into the analytics table.
+
+    Both are written to `<folder>/batch_id=<id>` and replaced when a batch is replayed.
+    """
+    recs = dedupe(records, dedupe_records)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            M.quarantine(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            analytics_rows(batch, as_of).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _start(recs.writeStream.foreachBatch(each), checkpoint, bounded)
+
+
 def profile_upsert_log(
     records: DataFrame, log: str, checkpoint: str, as_of=None, bounded: bool = True,
     dedupe_records: bool = True,
@@ -116,7 +138,10 @@ def compact_profile_table(
     from tidemark.sources.catalog import write_keyed_table
 
     cols = schemas.PROFILE_COLUMNS
-    logged = spark.read.parquet(log)
+    logged = spark.read.schema(
+        "timestamp timestamp, partition int, offset long, position int, "
+        + ", ".join(f"{c} {'int' if c == 'age' else 'string'}" for c in cols)
+    ).parquet(log)
     merged = upsert.merge_over_store(stored.select(*cols), logged, "profile_id", cols)
     if table and buckets:
         write_keyed_table(merged, table, "profile_id", buckets, out)

@@ -109,7 +109,10 @@ def hourly_profile_totals(
 def new_vs_updated(spark: SparkSession, first_out: str, totals_out: str) -> DataFrame:
     """Per hour: ids first seen in it, and the remaining (repeat) sightings."""
     firsts = (
-        spark.read.parquet(first_out)
+        spark.read.schema(
+            "profile_id string, first struct<timestamp:timestamp,partition:int,offset:bigint,position:int>, "
+            "batch_id long"
+        ).parquet(first_out)
         .groupBy("profile_id")
         .agg(F.min("first").alias("first"))
         .select(F.window(F.col("first.timestamp"), "1 hour")["start"].alias("window_start"))
