@@ -8,6 +8,7 @@ size is under the broadcast threshold; a frequent value is split by adaptive ske
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,8 @@ def train(labelled: DataFrame, classes: Sequence[str], alpha: float = 1.0) -> tu
     """Count tables from rows (feats, label): (f, v, n_<class>...) and per-feature totals.
 
     Returns (value_counts, feature_stats) where feature_stats holds, per feature, the class
-    totals and the vocabulary size used for smoothing, plus the class priors.
+    totals and the vocabulary size used for smoothing, plus the class priors (counts of
+    labelled rows per class, computed once and carried as literals).
     """
     ex = labelled.select("label", F.explode("feats").alias("x")).select("label", "x.f", "x.v")
     sums = [F.count_if(F.col("label") == c).alias(f"n_{c}") for c in classes]
@@ -32,8 +34,8 @@ def train(labelled: DataFrame, classes: Sequence[str], alpha: float = 1.0) -> tu
     stats = value_counts.groupBy("f").agg(
         F.count(F.lit(1)).alias("vocab"), *[F.sum(f"n_{c}").alias(f"t_{c}") for c in classes]
     )
-    priors = labelled.agg(*[F.count_if(F.col("label") == c).alias(f"p_{c}") for c in classes])
-    stats = stats.withColumn("_k", F.lit(0)).join(F.broadcast(priors.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    row = labelled.agg(*[F.count_if(F.col("label") == c).alias(c) for c in classes]).first()
+    stats = stats.withColumns({f"p_{c}": F.lit(row[c]) for c in classes})
     return value_counts, stats
 
 
@@ -52,13 +54,15 @@ def predict(
         for c in classes
     ]
     per_row = scored.groupBy(*k).agg(*loglik)
-    priors = stats.select(*[f"p_{c}" for c in classes]).limit(1)
-    allrows = rows.select(*k).join(per_row, k, "left").withColumn("_k", F.lit(0))
-    allrows = allrows.join(F.broadcast(priors.withColumn("_k", F.lit(0))), "_k")
-    total = sum(F.col(f"p_{c}") for c in classes)
+    prior = stats.select(*[f"p_{c}" for c in classes]).first()
+    total = sum(prior[f"p_{c}"] or 0 for c in classes)
+    allrows = rows.select(*k).join(per_row, k, "left")
     scores = [
         F.struct(
-            (F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) + F.log((F.col(f"p_{c}") + alpha) / (total + alpha * len(classes)))).alias("s"),
+            (
+                F.coalesce(F.col(f"s_{c}"), F.lit(0.0))
+                + F.lit(math.log(((prior[f"p_{c}"] or 0) + alpha) / (total + alpha * len(classes))))
+            ).alias("s"),
             F.lit(c).alias("c"),
         )
         for c in classes

@@ -47,16 +47,10 @@ def _rank_window(column: str) -> Window:
 def with_share(counts: DataFrame) -> DataFrame:
     """Add share = n / sum(n) over all rows of `counts`.
 
-    The total is a one-row aggregate joined on a constant key, so the join's build side has
-    a proven size of one row.
+    The total is one number, computed by a two-phase aggregate and passed back as a literal.
     """
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(0))
-    return (
-        counts.withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
-        .withColumn("share", (F.col("n") / F.col("_total")).cast("double"))
-        .drop("_k", "_total")
-    )
+    total = counts.agg(F.sum("n")).first()[0]
+    return counts.withColumn("share", (F.col("n") / F.lit(total or 0)).cast("double"))
 
 
 def gender_share(df: DataFrame) -> DataFrame:

@@ -173,12 +173,9 @@ def approx_heavy_domains(
     """
     df = _docs(spark, base).where(F.col("domain_name").isNotNull())
     counts = reports.value_counts(df, "domain_name")
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(0))
-    return (
-        counts.withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
-        .where(F.col("n") >= F.lit(min_share) * F.col("_total"))
-        .select("domain_name", F.col("n").alias("approx_n"))
+    total = df.count()
+    return counts.where(F.col("n") >= F.lit(min_share * total)).select(
+        "domain_name", F.col("n").alias("approx_n")
     )
 
 
