@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import work_root
+
 
 def connected_components(
     nodes: DataFrame, memberships: DataFrame, max_iterations: int = 100
@@ -24,6 +26,7 @@ def connected_components(
     nodes: (id). memberships: (id, attr) — ids sharing an attr are linked.
     Returns (id, label).
     """
+    work_root(nodes.sparkSession)
     links = memberships.select("id", "attr").distinct().checkpoint(eager=True)
     labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     for _ in range(max_iterations):

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import work_root
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based int rank following `order`, which must be a total order of the rows."""
@@ -20,6 +22,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     )
     # Fix the sorted layout so that the counts and the numbering see the same partitions.
+    work_root(df.sparkSession)
     sorted_df = sorted_df.checkpoint(eager=True)
     per_part = sorted_df.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")

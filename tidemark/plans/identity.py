@@ -15,6 +15,7 @@ from tidemark.operators import classify
 from tidemark.operators import messages as M
 from tidemark.operators.graph import connected_components
 from tidemark.plans import profile_table as PT
+from tidemark.session import work_root
 from tidemark.sources.tables import read_topic, table_path
 
 DEFAULT_AS_OF = "2026-03-15"
@@ -117,6 +118,7 @@ def gender_imputation(spark: SparkSession, base: str, holdout=None) -> DataFrame
     which are then predicted too so that accuracy can be measured on them.
     """
     # Parsed once and written to the shared work area: training and scoring both read it.
+    work_root(spark)
     rows = gender_profiles(spark, base).checkpoint(eager=True)
     labelled = rows.where(F.col("label").isNotNull())
     train_rows = labelled if holdout is None else labelled.where(~holdout)
