@@ -1,6 +1,7 @@
 """Streaming jobs: ingest into the analytics and keyed tables, previews, exports, resume.
 
-Every job takes the topic path, its output folders and a checkpoint folder, and runs with
+Every job takes a streaming DataFrame of topic records (see `streaming.source`), its
+output folders and a checkpoint folder, and runs with
 `trigger(availableNow=True)` when `bounded` (process what is there, then stop) or with the
 default micro-batch trigger otherwise. Landed topics may hold replayed copies of a record;
 `dedupe_records` drops them with a keyed streaming deduplication on (partition, offset):
@@ -76,7 +77,7 @@ def analytics_rows(
 
 def analytics_ingest(
     records: DataFrame, table: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Append every profile of the topic to the analytics table (Parquet file sink).
 
@@ -113,7 +114,7 @@ def ingest_with_quarantine(
 
 def profile_upsert_log(
     records: DataFrame, log: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Append eligible keyed rows with their ordering columns to the upsert log.
 
@@ -152,7 +153,7 @@ def compact_profile_table(
 
 def console_preview(
     records: DataFrame, capture: str | None, checkpoint: str, as_of=None, bounded: bool = True,
-    num_rows: int = 20, dedupe_records: bool = True,
+    num_rows: int = 20, dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Print each micro-batch of pseudonymised adult profiles, keyless ones included.
 
@@ -178,7 +179,7 @@ def console_preview(
 
 def json_batch_export(
     records: DataFrame, root: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Write each micro-batch's analytics rows as JSON lines into `root/<batch_id>/`.
 
@@ -195,13 +196,13 @@ def json_batch_export(
 def read_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Every exported line with the batch id of its folder."""
     df = spark.read.schema(schemas.ANALYTICS_SCHEMA).json(f"{root}/*/")
-    batch = F.regexp_extract(F.input_file_name(), r"/(\d+)/[^/]*$", 1).cast("long")
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]*$", 1).cast("long")
     return df.select(batch.alias("batch_id"), *schemas.ANALYTICS_COLUMNS)
 
 
 def resume_analytics(
     records: DataFrame, resume_points: DataFrame, table: str, checkpoint: str, as_of=None,
-    bounded: bool = True, dedupe_records: bool = True,
+    bounded: bool = True, dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Analytics rows of records at or after each partition's resume offset.
 

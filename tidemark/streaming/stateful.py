@@ -28,7 +28,7 @@ def _bounded_by(records: DataFrame, lateness: str | None) -> DataFrame:
 
 def hot_key_alerts(
     records: DataFrame, out: str, checkpoint: str, threshold: int = 20, bounded: bool = True,
-    dedupe_records: bool = True, lateness: str | None = None,
+    dedupe_records: bool | str = True, lateness: str | None = None,
 ) -> StreamingQuery:
     """Alert on (hour, profile id) pairs with at least `threshold` profiles, as they fill."""
     prof = valid_profiles(dedupe(_bounded_by(records, lateness), dedupe_records))
@@ -45,7 +45,7 @@ def read_latest_counts(spark: SparkSession, out: str, key: list[str], schema: st
 
 def windowed_country_counts(
     records: DataFrame, out: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True, lateness: str | None = None,
+    dedupe_records: bool | str = True, lateness: str | None = None,
 ) -> StreamingQuery:
     """Analytics rows per UTC hour of record time and country, however late they arrive
     (unless `lateness` bounds it)."""
@@ -97,7 +97,7 @@ def first_sightings(
 
 def hourly_profile_totals(
     records: DataFrame, out: str, checkpoint: str, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Profiles with a valid key per UTC hour of record time."""
     prof = valid_profiles(dedupe(records, dedupe_records))
@@ -129,7 +129,7 @@ def new_vs_updated(spark: SparkSession, first_out: str, totals_out: str) -> Data
 
 def live_dashboard(
     records: DataFrame, state: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool = True,
+    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Refresh the four dashboard reports after every micro-batch.
 
