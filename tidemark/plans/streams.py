@@ -188,7 +188,7 @@ def stream_from_latest(spark: SparkSession, base: str) -> DataFrame:
     """
     work = new_work_dir(spark, "from_latest")
     recs = jobs.start_from_latest(spark, _topic(spark, base), table_path(base, TOPIC), f"{work}/start")
-    q = jobs._start(
+    q = jobs.start_query(
         recs.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("text"))
         .writeStream.format("parquet").option("path", f"{work}/seen"),
         f"{work}/checkpoint", True,

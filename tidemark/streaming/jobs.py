@@ -24,7 +24,8 @@ from tidemark.operators import upsert
 from tidemark.operators.profiles import profile_candidates
 
 
-def _start(writer, checkpoint: str, bounded: bool, name: str | None = None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, bounded: bool, name: str | None = None) -> StreamingQuery:
+    """Start a configured stream writer with its checkpoint, bounded (`availableNow`) or not."""
     w = writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -44,7 +45,7 @@ def stream_pipeline(
     """
     rows = transform(records)
     w = rows.writeStream.format(fmt).outputMode(output_mode).options(**(options or {}))
-    return _start(w, checkpoint, bounded)
+    return start_query(w, checkpoint, bounded)
 
 
 def dedupe(records: DataFrame, enabled: bool | str = True) -> DataFrame:
@@ -109,7 +110,7 @@ def ingest_with_quarantine(
         finally:
             batch.unpersist()
 
-    return _start(recs.writeStream.foreachBatch(each), checkpoint, bounded)
+    return start_query(recs.writeStream.foreachBatch(each), checkpoint, bounded)
 
 
 def profile_upsert_log(
@@ -174,7 +175,7 @@ def console_preview(
         finally:
             batch.unpersist()
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, bounded)
+    return start_query(rows.writeStream.foreachBatch(each), checkpoint, bounded)
 
 
 def json_batch_export(
@@ -190,7 +191,7 @@ def json_batch_export(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").json(f"{root}/{batch_id}")
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, bounded)
+    return start_query(rows.writeStream.foreachBatch(each), checkpoint, bounded)
 
 
 def read_json_export(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +214,7 @@ def resume_analytics(
     recs = dedupe(records, dedupe_records).join(F.broadcast(resume_points), "partition", "left")
     recs = recs.where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0)))
     rows = analytics_rows(recs, as_of, coordinates=True).drop("timestamp")
-    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
+    return start_query(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
 
 
 def deduped_analytics(
@@ -227,7 +228,7 @@ def deduped_analytics(
     recs = records.where(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
     recs = recs.dropDuplicates(["_digest"])
     rows = analytics_rows(recs, as_of)
-    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
+    return start_query(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
 
 
 def update_log(agg: DataFrame, out: str, checkpoint: str, bounded: bool, where=None) -> StreamingQuery:
@@ -238,7 +239,7 @@ def update_log(agg: DataFrame, out: str, checkpoint: str, bounded: bool, where=N
         b = batch if where is None else batch.where(where)
         b.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint, bounded)
+    return start_query(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint, bounded)
 
 
 def valid_profiles(records: DataFrame) -> DataFrame:

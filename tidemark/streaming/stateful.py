@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import reports
-from tidemark.streaming.jobs import _start, analytics_rows, dedupe, update_log, valid_profiles
+from tidemark.streaming.jobs import analytics_rows, dedupe, start_query, update_log, valid_profiles
 
 
 def hourly_window(ts: str = "timestamp") -> F.Column:
+    """Tumbling UTC hour of a timestamp column (window start and end)."""
     return F.window(F.col(ts), "1 hour")
 
 
@@ -75,7 +76,7 @@ def watermarked_hourly_counts(
         F.sum(profile_count(F.col("value"))).cast("long").alias("n")
     )
     agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    return _start(
+    return start_query(
         agg.writeStream.outputMode("append").format("parquet").option("path", table),
         checkpoint, bounded,
     )
@@ -155,7 +156,7 @@ def live_dashboard(
         e = spark.read.parquet(f"{state}/earliest/v={batch_id}")
         reports.dashboard_from_parts(c, e).write.mode("overwrite").parquet(f"{state}/reports/v={batch_id}")
 
-    return _start(rows.writeStream.foreachBatch(each), checkpoint, bounded)
+    return start_query(rows.writeStream.foreachBatch(each), checkpoint, bounded)
 
 
 def latest_reports(spark: SparkSession, state: str) -> DataFrame:
