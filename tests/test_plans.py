@@ -87,3 +87,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_pruned_parse_equals_full_parse(spark, odd):
+    from tidemark.operators import messages as M
+    from tidemark.sources.tables import read_topic
+
+    recs = read_topic(spark, f"{odd}/profile_messages.parquet").select("partition", "offset", "timestamp", "value")
+    for leaves in (P.PROFILE_LEAVES, P.ANALYTICS_LEAVES, ["login.uuid"], ["name.first", "dob.age", "picture.large"]):
+        cols = [F.col("p." + leaf).alias(leaf) for leaf in leaves]
+        key = ["partition", "offset", "position"]
+        full = M.explode_profiles(recs).select(*key, *cols)
+        pruned = M.explode_profiles(recs, leaves).select(*key, *cols)
+        assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, pruned.collect()), key=repr)

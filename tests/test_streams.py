@@ -3,6 +3,8 @@
 import tempfile
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -103,3 +105,14 @@ def test_dedupe_with_processing_time_horizon(spark, odd):
     await_all([jobs.analytics_ingest(src, f"{work}/t", f"{work}/ck", AS_OF, dedupe_records="1 day")])
     out = spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/t")
     assert multiset(out) == multiset(batch_analytics(spark, odd))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(min_value=2, max_value=6))
+def test_upsert_does_not_depend_on_batch_boundaries(spark, odd, parts):
+    folder = split_topic(f"{odd}/profile_messages.parquet", parts)
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = topic_stream(spark, folder, max_files_per_trigger=1)
+    await_all([jobs.profile_upsert_log(src, f"{work}/log", f"{work}/ck", AS_OF)])
+    merged = jobs.compact_profile_table(spark, PT.store(spark, odd), f"{work}/log", f"{work}/merged")
+    assert multiset(merged) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
