@@ -107,3 +107,10 @@ def test_bucketed_store_merges_without_shuffling_the_store(spark, odd):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert exchanges[0] < exchanges[1]
     assert multiset(bucketed) == multiset(plain) == multiset(PT.merged_profile_table(spark, odd))
+
+
+def test_profile_table_ingest_equals_batch_merge(spark, odd):
+    got = S.profile_table_ingest(spark, odd)
+    assert multiset(got) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
+    namespaces = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
+    assert any(n.startswith("profiles_") for n in namespaces)

@@ -55,18 +55,18 @@ def quarantine_bad_messages(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
 def profile_table_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stream the topic into the keyed profile table over the stored table.
 
-    The stored rows stand as the existing table; the namespace and table are created only
-    when absent. Eligible rows go to the upsert log with their ordering, and the merged
-    table (latest row per key, stored rows otherwise) is written and read back.
+    Eligible rows (adults with a valid key) go to the upsert log with their ordering
+    columns; the stored rows are read in place and the merged table (latest row per key,
+    stored rows otherwise) is written and registered in the catalog, whose namespace and
+    table are created only when absent.
     """
     work = new_work_dir(spark, "profile_table_ingest")
-    table = f"{work}/profile_table"
-    PT.store(spark, base).write.parquet(table)
-    ensure_table(spark, "profiles_" + work.rsplit("-", 1)[-1][:8], "profile_table", schemas.PROFILE_TABLE_SCHEMA, table)
     q = jobs.profile_upsert_log(_topic(spark, base), f"{work}/upsert_log", f"{work}/checkpoint", as_of)
     await_all([q])
-    stored = spark.read.schema(schemas.PROFILE_TABLE_SCHEMA).parquet(table)
-    return jobs.compact_profile_table(spark, stored, f"{work}/upsert_log", f"{work}/merged")
+    merged = jobs.compact_profile_table(spark, PT.store(spark, base), f"{work}/upsert_log", f"{work}/profile_table")
+    namespace = "profiles_" + work.rsplit("-", 1)[-1][:8]
+    ensure_table(spark, namespace, "profile_table", schemas.PROFILE_TABLE_SCHEMA, f"{work}/profile_table")
+    return merged
 
 
 def console_profile_preview(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -164,15 +164,12 @@ def stream_fan_out(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
     either fails. Returns the row count of each resulting table.
     """
     work = new_work_dir(spark, "fan_out")
-    table = f"{work}/profile_table"
-    PT.store(spark, base).write.parquet(table)
     qs = [
         jobs.profile_upsert_log(_topic(spark, base), f"{work}/upsert_log", f"{work}/ck_profile", as_of),
         jobs.analytics_ingest(_topic(spark, base), f"{work}/analytics", f"{work}/ck_analytics", as_of),
     ]
     await_all(qs)
-    stored = spark.read.schema(schemas.PROFILE_TABLE_SCHEMA).parquet(table)
-    merged = jobs.compact_profile_table(spark, stored, f"{work}/upsert_log", f"{work}/merged")
+    merged = jobs.compact_profile_table(spark, PT.store(spark, base), f"{work}/upsert_log", f"{work}/merged")
     analytics = spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/analytics")
     return merged.select(F.lit("profile_table").alias("sink")).unionByName(
         analytics.select(F.lit("analytics_table").alias("sink"))

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage for rankings and iterative jobs; drop their files once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (deduplication keys, windowed counts, first sightings) can outgrow
     # executor memory; RocksDB keeps it on local disk with the checkpoint as its backup.
     "spark.sql.streaming.stateStore.providerClass":
