@@ -8,6 +8,7 @@ candidate per key by (timestamp, partition, offset, position) replaces the store
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,22 +142,24 @@ def profile_field_changes(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
 
 
 def ensure_profile_table(
-    spark: SparkSession, base: str, namespace: str = "profiles", table: str = "profile_table",
+    spark: SparkSession, base: str, namespace: str | None = None, table: str = "profile_table",
     location: str | None = None,
 ) -> DataFrame:
-    """Create the namespace and typed table if absent, twice over an existing table.
+    """Create the namespace and typed keyed table when absent, twice in a row, over the
+    stored table; both calls leave every existing row untouched.
 
-    The stored rows are first copied to the table's location as the existing table; both
-    calls must leave them untouched.
+    By default the table is registered over the stored profile table in place (nothing is
+    copied or written), in a namespace named after that location so that calls for other
+    folders do not meet it.
     """
     from tidemark.sources.catalog import ensure_table
 
-    location = location or new_work_dir(spark, "profile_table")
-    store(spark, base).write.parquet(location)
-    ns = f"{namespace}_{location.rsplit('-', 1)[-1][:8]}"
+    location = location or table_path(base, STORE)
+    if namespace is None:
+        namespace = "profiles_" + hashlib.sha1(location.encode("utf-8")).hexdigest()[:10]
     for _ in range(2):
-        ensure_table(spark, ns, table, schemas.PROFILE_TABLE_SCHEMA, location)
-    return spark.table(f"{ns}.{table}").select(*COLS)
+        ensure_table(spark, namespace, table, schemas.PROFILE_TABLE_SCHEMA, location)
+    return spark.table(f"{namespace}.{table}").select(*COLS)
 
 
 def publish_profiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
