@@ -19,15 +19,19 @@ def topic_stream(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of topic records, from the earliest retained record.
 
     For Kafka, pass `kafka.bootstrap.servers` and `subscribe` in `options`; the default
-    `startingOffsets` there is set to earliest unless given.
+    `startingOffsets` there is set to earliest unless given. The trigger limits bound each
+    micro-batch so that a backlog is worked off in steps.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        if max_offsets_per_trigger:
+            opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.format(fmt).schema(schemas.TOPIC_SCHEMA)
     if max_files_per_trigger:
