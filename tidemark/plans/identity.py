@@ -14,12 +14,11 @@ from tidemark.functions.names import name_key
 from tidemark.operators import classify
 from tidemark.operators import messages as M
 from tidemark.operators.graph import connected_components
+from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans import profile_table as PT
 from tidemark.session import work_root
 from tidemark.sources.tables import read_topic, table_path
 
-DEFAULT_AS_OF = "2026-03-15"
-
 
 def identity_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Connected clusters of ids sharing an e-mail or phone digest, named by their smallest id."""

@@ -20,12 +20,12 @@ from tidemark.operators import reports
 from tidemark.operators.profiles import profile_candidates
 from tidemark.operators.upsert import ORDER, latest_per_key, merge_over_store
 from tidemark.operators.versions import number_versions
+from tidemark.plans import DEFAULT_AS_OF
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_profile_store, read_topic, table_path
 
 TOPIC = "profile_messages"
 STORE = "profile_store"
-DEFAULT_AS_OF = "2026-03-15"
 COLS = schemas.PROFILE_COLUMNS
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans import offsets as O
 from tidemark.plans import profile_table as PT
 from tidemark.session import new_work_dir
@@ -20,7 +21,6 @@ from tidemark.streaming import jobs, stateful
 from tidemark.streaming.source import await_all, topic_stream
 
 TOPIC = "profile_messages"
-DEFAULT_AS_OF = "2026-03-15"
 
 
 # Files per micro-batch: a backlog is worked off in bounded batches rather than one.

@@ -27,11 +27,11 @@ from tidemark.functions import (
 from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
 from tidemark.operators.ordered import running_max_before
+from tidemark.plans import DEFAULT_AS_OF
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_topic, table_path
 
 TOPIC = "profile_messages"
-DEFAULT_AS_OF = "2026-03-15"
 
 
 def landed(spark: SparkSession, base: str) -> DataFrame:
