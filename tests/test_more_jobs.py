@@ -246,3 +246,14 @@ def test_domain_migrations(spark, base):
                 moves[(a, b)].append(k)
     want = [(a, b, len(ks), len(set(ks))) for (a, b), ks in moves.items()]
     assert rows_of(T.domain_migrations(spark, base)) == srt(want)
+
+
+def test_kafka_starting_offsets(spark, odd):
+    log = O.offsets_log(spark, odd)
+    got = json.loads(O.kafka_starting_offsets(log, "profile-feed"))
+    rows = pq.read_table(f"{odd}/stream_offsets.parquet").to_pylist()
+    best = {}
+    for r in rows:
+        if r["committed"] and (r["partition"] not in best or r["batch_id"] > best[r["partition"]][0]):
+            best[r["partition"]] = (r["batch_id"], r["end_offset"])
+    assert got == {"profile-feed": {str(p): e for p, (_, e) in best.items()}}
