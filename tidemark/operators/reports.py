@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import iso_instant
 from tidemark.operators.ranking import rank_rows
+from tidemark.session import work_root
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -159,4 +160,8 @@ def dashboard_reports(df: DataFrame) -> DataFrame:
     top_domains (share among the three shown), top_countries (share null), gender_share
     (all non-null genders) and earliest_registrations (value is the username).
     """
-    return dashboard_from_parts(report_counts(df), earliest_candidates(df, 5))
+    # The counts hold one row per distinct value; materialise them once so that the three
+    # counted reports and their totals read the small table instead of rescanning the input.
+    work_root(df.sparkSession)
+    counts = report_counts(df).checkpoint(eager=True)
+    return dashboard_from_parts(counts, earliest_candidates(df, 5))
