@@ -31,6 +31,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and list or run a job; returns the exit status."""
     p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -30,12 +30,14 @@ COLS = schemas.PROFILE_COLUMNS
 
 
 def store(spark: SparkSession, base: str) -> DataFrame:
+    """The stored keyed profile table with its 15 columns in declared order."""
     return read_profile_store(spark, table_path(base, STORE)).select(*COLS)
 
 
 def candidates(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, until: str | _dt.datetime | None = None
 ) -> DataFrame:
+    """Eligible keyed rows of the landed topic, optionally only records created by `until`."""
     recs = read_topic(spark, table_path(base, TOPIC))
     if until is not None:
         recs = recs.where(F.col("timestamp") <= F.lit(until).cast("timestamp"))
