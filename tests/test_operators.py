@@ -89,3 +89,17 @@ def test_components_of_a_long_chain(spark):
     mem = spark.createDataFrame(members, "id string, attr string")
     got = {r.id: r.label for r in connected_components(nodes, mem, max_iterations=15).collect()}
     assert got == {**{i: "n000" for i in ids}, "z": "z"}
+
+
+def test_naive_bayes_without_labels_falls_back_to_priors(spark):
+    from tidemark.operators import classify
+
+    # Invented rows: nothing labelled, two rows to predict.
+    rows = spark.createDataFrame(
+        [(1, None, [("title", "mr")]), (2, None, [])],
+        "id int, label string, feats array<struct<f:string,v:string>>",
+    )
+    counts, stats, priors = classify.train(rows.where("label is not null"), ["female", "male"])
+    assert priors == {"female": 0, "male": 0}
+    got = classify.predict(rows, ["id"], counts, stats, priors, ["female", "male"]).collect()
+    assert sorted(r.id for r in got) == [1, 2] and all(r.prediction in ("female", "male") for r in got)

@@ -21,12 +21,14 @@ def feature_array(features: dict[str, Column]) -> Column:
     return F.filter(items, lambda x: x["v"].isNotNull())
 
 
-def train(labelled: DataFrame, classes: Sequence[str], alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
+def train(
+    labelled: DataFrame, classes: Sequence[str], alpha: float = 1.0
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Count tables from rows (feats, label): (f, v, n_<class>...) and per-feature totals.
 
-    Returns (value_counts, feature_stats) where feature_stats holds, per feature, the class
-    totals and the vocabulary size used for smoothing, plus the class priors (counts of
-    labelled rows per class, computed once and carried as literals).
+    Returns (value_counts, feature_stats, priors): feature_stats holds, per feature, the
+    class totals and the vocabulary size used for smoothing; priors counts the labelled rows
+    per class (one small aggregate, returned as numbers).
     """
     ex = labelled.select("label", F.explode("feats").alias("x")).select("label", "x.f", "x.v")
     sums = [F.count_if(F.col("label") == c).alias(f"n_{c}") for c in classes]
@@ -35,13 +37,12 @@ def train(labelled: DataFrame, classes: Sequence[str], alpha: float = 1.0) -> tu
         F.count(F.lit(1)).alias("vocab"), *[F.sum(f"n_{c}").alias(f"t_{c}") for c in classes]
     )
     row = labelled.agg(*[F.count_if(F.col("label") == c).alias(c) for c in classes]).first()
-    stats = stats.withColumns({f"p_{c}": F.lit(row[c]) for c in classes})
-    return value_counts, stats
+    return value_counts, stats, {c: int(row[c] or 0) for c in classes}
 
 
 def predict(
     rows: DataFrame, key: Sequence[str], value_counts: DataFrame, stats: DataFrame,
-    classes: Sequence[str], alpha: float = 1.0,
+    priors: dict[str, int], classes: Sequence[str], alpha: float = 1.0,
 ) -> DataFrame:
     """Most likely class per row of (key..., feats): (key..., prediction)."""
     k = list(key)
@@ -54,14 +55,13 @@ def predict(
         for c in classes
     ]
     per_row = scored.groupBy(*k).agg(*loglik)
-    prior = stats.select(*[f"p_{c}" for c in classes]).first()
-    total = sum(prior[f"p_{c}"] or 0 for c in classes)
+    total = sum(priors[c] for c in classes)
     allrows = rows.select(*k).join(per_row, k, "left")
     scores = [
         F.struct(
             (
                 F.coalesce(F.col(f"s_{c}"), F.lit(0.0))
-                + F.lit(math.log(((prior[f"p_{c}"] or 0) + alpha) / (total + alpha * len(classes))))
+                + F.lit(math.log((priors[c] + alpha) / (total + alpha * len(classes))))
             ).alias("s"),
             F.lit(c).alias("c"),
         )

@@ -124,6 +124,6 @@ def gender_imputation(spark: SparkSession, base: str, holdout=None) -> DataFrame
     target = rows.where(F.col("label").isNull())
     if holdout is not None:
         target = target.unionByName(labelled.where(holdout))
-    counts, stats = classify.train(train_rows, GENDERS)
-    pred = classify.predict(target, M.PROFILE_KEY, counts, stats, GENDERS)
+    counts, stats, priors = classify.train(train_rows, GENDERS)
+    pred = classify.predict(target, M.PROFILE_KEY, counts, stats, priors, GENDERS)
     return pred.select("partition", "offset", "position", F.col("prediction").alias("predicted_gender"))
