@@ -13,3 +13,22 @@ def test_list_and_run(spark, sf001, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/top"
     assert cli.main(["run", "top_countries", "--tables", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_every_job_runs_on_empty_tables(spark, sf001):
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for name in ["profile_messages", "profile_store", "analytics_docs", "stream_offsets"]:
+        t = pq.read_table(f"{sf001}/{name}.parquet")
+        pq.write_table(t.slice(0, 0), f"{folder}/{name}.parquet")
+    for name, job in sorted(cli.jobs().items()):
+        rows = job(spark, folder).collect()
+        if name in ("stream_fan_out",):
+            assert {r.rows for r in rows} <= {0}
+        elif name == "ingest_filter_counts":
+            assert all(r.n == 0 for r in rows)
+        elif name == "profile_field_null_rates":
+            assert all(r.n == 0 for r in rows)
+        else:
+            assert rows == [], name

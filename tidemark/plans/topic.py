@@ -378,7 +378,7 @@ def ingest_filter_counts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS
         F.count_if(adult & F.col("key").isNotNull()).alias("kept"),
     )
     both = per_key.agg(
-        *[F.sum(c).alias(c) for c in ["profiles", "no_age", "underage", "no_key", "kept"]],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["profiles", "no_age", "underage", "no_key", "kept"]],
         F.count_if(F.col("kept") > 0).alias("upserted"),
     )
     stages = ["profiles", "no_age", "underage", "no_key", "kept", "superseded", "upserted"]
