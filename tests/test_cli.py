@@ -24,8 +24,8 @@ def test_every_job_runs_on_empty_tables(spark, sf001):
         pq.write_table(t.slice(0, 0), f"{folder}/{name}.parquet")
     for name, job in sorted(cli.jobs().items()):
         rows = job(spark, folder).collect()
-        if name in ("stream_fan_out",):
-            assert {r.rows for r in rows} <= {0}
+        if name == "stream_fan_out":
+            assert sorted((r.sink, r.rows) for r in rows) == [("analytics_table", 0), ("profile_table", 0)]
         elif name == "ingest_filter_counts":
             assert all(r.n == 0 for r in rows)
         elif name == "profile_field_null_rates":

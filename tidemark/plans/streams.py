@@ -171,9 +171,9 @@ def stream_fan_out(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
     await_all(qs)
     merged = jobs.compact_profile_table(spark, PT.store(spark, base), f"{work}/upsert_log", f"{work}/merged")
     analytics = spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/analytics")
-    return merged.select(F.lit("profile_table").alias("sink")).unionByName(
-        analytics.select(F.lit("analytics_table").alias("sink"))
-    ).groupBy("sink").agg(F.count(F.lit(1)).alias("rows"))
+    # Two numbers, one per sink, even when a table is empty.
+    counts = [("profile_table", merged.count()), ("analytics_table", analytics.count())]
+    return spark.createDataFrame(counts, "sink string, rows long")
 
 
 def stream_from_latest(spark: SparkSession, base: str) -> DataFrame:
