@@ -114,3 +114,9 @@ def test_profile_table_ingest_equals_batch_merge(spark, odd):
     assert multiset(got) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
     namespaces = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
     assert any(n.startswith("profiles_") for n in namespaces)
+
+
+def test_compaction_leaves_the_topic_schema_alone(spark, odd):
+    before = list(schemas.TOPIC_SCHEMA.fieldNames())
+    T.dedupe_landed_records(spark, odd, out=tempfile.mkdtemp(prefix="compact-") + "/t")
+    assert schemas.TOPIC_SCHEMA.fieldNames() == before

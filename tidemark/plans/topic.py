@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import schemas
 from tidemark.functions import (
@@ -194,7 +195,8 @@ def dedupe_landed_records(spark: SparkSession, base: str, out: str | None = None
     # shuffle of the payloads.
     dated = recs.withColumn("day", utc_day(F.col("timestamp"))).sortWithinPartitions("day")
     dated.write.partitionBy("day").parquet(out)
-    schema = schemas.TOPIC_SCHEMA.add("day", "date")
+    # A new schema: StructType.add would change the shared topic schema in place.
+    schema = T.StructType([*schemas.TOPIC_SCHEMA.fields, T.StructField("day", T.DateType(), True)])
     return spark.read.schema(schema).parquet(out)
 
 
