@@ -103,3 +103,14 @@ def test_naive_bayes_without_labels_falls_back_to_priors(spark):
     assert priors == {"female": 0, "male": 0}
     got = classify.predict(rows, ["id"], counts, stats, priors, ["female", "male"]).collect()
     assert sorted(r.id for r in got) == [1, 2] and all(r.prediction in ("female", "male") for r in got)
+
+
+def test_versions_with_narrow_buckets_match_hourly(spark):
+    base = dt.datetime(2026, 3, 1)
+    # Invented burst: one key sends 300 rows within a few minutes.
+    rows = [("burst", base + dt.timedelta(seconds=i), i % 3, i, 0, f"c{i % 4}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, timestamp timestamp, partition int, offset long, position int, country string")
+    hourly = number_versions(df, "id", ["country"]).select("offset", "version", "valid_to", "is_current")
+    narrow = number_versions(df, "id", ["country"], bucket_seconds=30).select("offset", "version", "valid_to", "is_current")
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, narrow.collect()))
+    assert sorted(r.version for r in narrow.collect()) == list(range(1, 301))

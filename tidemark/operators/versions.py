@@ -1,8 +1,8 @@
 """Ordered versions per key with validity intervals, safe for hot keys.
 
 Numbering versions with a window partitioned by key alone would put every row of a hot key
-into one task. Rows are instead bucketed by key and UTC hour of their timestamp (the first
-ordering field, so buckets are ordered too). A small per-bucket aggregate gives each
+into one task. Rows are instead bucketed by key and a time slice of their timestamp (the
+first ordering field, so buckets are ordered too; an hour by default). A small per-bucket aggregate gives each
 bucket's version offset, its first timestamp and its last row; the per-row window then
 runs within one (key, hour) bucket.
 """
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import utc_hour
 
 ORDER = ["timestamp", "partition", "offset", "position"]
 
@@ -24,17 +23,22 @@ def number_versions(
     key: str,
     values: Sequence[str],
     order: Sequence[str] = ORDER,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Add version (from 1), valid_from, valid_to, is_current and `_prev` (previous values).
 
     `order` must start with the timestamp column and be unique per key. `_prev` is a
-    struct of `values` of the previous version, null for version 1.
+    struct of `values` of the previous version, null for version 1. Rows are bucketed by
+    time slices of `bucket_seconds` (an hour by default); any width keeps buckets in order,
+    so a key that bursts within one hour can be spread by narrowing it.
     """
     ts = order[0]
     vals = list(values)
+    width = bucket_seconds * 1_000_000
+    bucket = F.timestamp_micros(F.unix_micros(F.col(ts)) - F.pmod(F.unix_micros(F.col(ts)), F.lit(width)))
     # One shuffle by (key, bucket) feeds both the bucket aggregate and the per-row window,
-    # so the input is computed once and a hot key spreads over its hours.
-    b = df.withColumn("_bucket", utc_hour(F.col(ts))).repartition(key, "_bucket")
+    # so the input is computed once and a hot key spreads over its time slices.
+    b = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
     row = F.struct(*[F.col(v) for v in vals])
     ord_struct = F.struct(*[F.col(o) for o in order])
     per_bucket = b.groupBy(key, "_bucket").agg(
