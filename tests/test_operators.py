@@ -114,3 +114,19 @@ def test_versions_with_narrow_buckets_match_hourly(spark):
     narrow = number_versions(df, "id", ["country"], bucket_seconds=30).select("offset", "version", "valid_to", "is_current")
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, narrow.collect()))
     assert sorted(r.version for r in narrow.collect()) == list(range(1, 301))
+
+
+def test_name_birth_groups(spark):
+    from tidemark.plans.identity import name_birth_groups
+
+    # Invented people, as in the pairs test.
+    rows = [
+        ("a", "Ｚoë  MARTIN", "1990-05-06T00:00:00Z"),
+        ("b", " zoë martin", "1990-05-06T11:00:00Z"),
+        ("c", "Zoë Martin", "1990-05-07T00:00:00Z"),
+        ("d", "zoë martin\t", "1990-05-06"),
+        ("e", "   ", "1990-05-06"),
+    ]
+    df = spark.createDataFrame(rows, "profile_id string, full_name string, birthday string")
+    got = sorted((r.profile_id, r.group_id, r.group_size) for r in name_birth_groups(df).collect())
+    assert got == [("a", "a", 3), ("b", "a", 3), ("c", "c", 1), ("d", "a", 3)]

@@ -39,6 +39,32 @@ def identity_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     )
 
 
+def _name_birth_keys(current: DataFrame) -> DataFrame:
+    """(profile_id, name_key, birth_date) for rows with a usable name and birthday."""
+    return current.select(
+        "profile_id", name_key(F.col("full_name")).alias("name_key"),
+        F.substring("birthday", 1, 10).alias("birth_date"),
+    ).where(
+        F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("birth_date").isNotNull()
+    )
+
+
+def name_birth_groups(current: DataFrame) -> DataFrame:
+    """One row per id with a usable name and birthday: its group (smallest id sharing the
+    normalised name and birth date) and the group's size.
+
+    Unlike the pairs, the output grows linearly with the ids: the group aggregate is
+    two-phase and joined back on the group key, whose skew adaptive execution splits.
+    """
+    keys = _name_birth_keys(current)
+    groups = keys.groupBy("name_key", "birth_date").agg(
+        F.min("profile_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")
+    )
+    return keys.join(groups, ["name_key", "birth_date"]).select(
+        "profile_id", "group_id", "group_size", "name_key", "birth_date"
+    )
+
+
 def name_birth_pairs(current: DataFrame) -> DataFrame:
     """Pairs of distinct ids (id_a < id_b) with equal normalised full name and birth date.
 
@@ -46,12 +72,7 @@ def name_birth_pairs(current: DataFrame) -> DataFrame:
     birthday are left out. The output is the pairs themselves, so its size is inherent
     to the question; the self-join is an equi-join on (name_key, birth_date).
     """
-    cur = current.select(
-        "profile_id", name_key(F.col("full_name")).alias("name_key"),
-        F.substring("birthday", 1, 10).alias("birth_date"),
-    ).where(
-        F.col("name_key").isNotNull() & (F.col("name_key") != "") & F.col("birth_date").isNotNull()
-    )
+    cur = _name_birth_keys(current)
     a = cur.select(F.col("profile_id").alias("id_a"), "name_key", "birth_date")
     b = cur.select(F.col("profile_id").alias("id_b"), "name_key", "birth_date")
     return a.join(b, ["name_key", "birth_date"]).where(F.col("id_a") < F.col("id_b")).select(
@@ -64,6 +85,11 @@ def same_person_candidates(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     return name_birth_pairs(PT.merged_profile_table(spark, base, as_of))
 
 
+def name_groups(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current ids grouped by normalised full name and birth date, with group id and size."""
+    return name_birth_groups(PT.merged_profile_table(spark, base, as_of))
+
+
 def digest_reidentification_audit(spark: SparkSession, base: str) -> DataFrame:
     """Stored e-mail digests that equal the digest of an address seen in clear on the topic."""
     recs = read_topic(spark, table_path(base, PT.TOPIC)).select("value")
