@@ -6,24 +6,14 @@ pandas UDF; everything around it stays in the JVM.
 
 from __future__ import annotations
 
-import re
-import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def normalise_name(text: str | None) -> str | None:
-    """NFKC, case folding, trimming and collapsing inner white space."""
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFKC", text).casefold()
-    return re.sub(r"\s+", " ", folded).strip()
-
-
 def name_key(c: Column) -> Column:
-    """Matching key of a full name; '' when nothing but white space remains.
+    """NFKC, case folding, trimming and single blanks make the matching key of a full name; '' when nothing but white space remains.
 
     The UDF body is built here so that it is shipped to executors by value and needs only
     the standard library there.

@@ -16,7 +16,7 @@ replacement characters.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,26 @@ def decode_payload(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_complete(text: Column, schema: str) -> Column:
+    """Struct parsed from a text that is exactly one JSON value; null for any other text.
+
+    The parser stops after the first value. Inside an array, what follows it breaks the array.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"w":['), text, F.lit('],"end":1}')), f"w array<{schema}>, end int", STRICT_JSON)
+    return F.when((wrapped["end"] == 1) & (F.size(wrapped["w"]) == 1), F.get(wrapped["w"], F.lit(0)))
+
+
 def parse_envelope(text: Column, paths: Sequence[str] | None = None) -> Column:
     """Envelope struct parsed from JSON text against the (optionally pruned) schema."""
-    return F.from_json(text, schemas.envelope_schema(list(paths) if paths else None))
+    return parse_complete(text, schemas.envelope_schema(list(paths) if paths else None).simpleString())
 
 
 def profile_count(value: Column) -> Column:
     """Number of profiles a payload yields, 0 when it yields none."""
-    env = F.from_json(decode_payload(value), "results array<struct<>>")
+    env = parse_complete(decode_payload(value), "struct<results:array<struct<>>>")
     return F.coalesce(F.size(env["results"]), F.lit(0)).cast("int")
 
 
@@ -47,14 +59,19 @@ def explode_profiles(
     records: DataFrame,
     paths: Sequence[str] | None = None,
     keep: Sequence[str] = ("partition", "offset", "timestamp"),
+    once: bool = False,
 ) -> DataFrame:
     """One row per profile: kept record columns, 0-based `position` and struct `p`.
 
     `paths` prunes the parsed leaves to those a job reads. A null or empty `results` gives
-    no row; a null element gives one row whose leaves are all null.
+    no row; a null element gives one row whose leaves are all null. `once` drops landing copies
+    between parsing and exploding.
     """
-    env = parse_envelope(decode_payload(F.col("value")), paths)
-    return records.select(*keep, F.posexplode(env["results"]).alias("position", "p")).select(
+    results = parse_envelope(decode_payload(F.col("value")), paths)["results"]
+    parsed = records.select(*dict.fromkeys([*keep, *(RECORD_KEY if once else [])]), results.alias("results"))
+    if once:
+        parsed = unique(parsed)
+    return parsed.select(*keep, F.posexplode("results").alias("position", "p")).select(
         *keep, F.col("position").cast("int").alias("position"), "p"
     )
 
@@ -64,57 +81,22 @@ def leaf(path: str) -> Column:
     return F.col("p." + path)
 
 
-def flatten(mapping: Mapping[str, str | Column]) -> list[Column]:
-    """Select list picking profile leaves by path (or any column) under new names."""
-    out = []
-    for name, src in mapping.items():
-        c = leaf(src) if isinstance(src, str) else src
-        out.append(c.alias(name))
-    return out
-
+def unique(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Drop replayed landing copies of records, which are identical.
 
-# Duplicated record keys are broadcast when at most this many exist; beyond it the
-# records are deduplicated with a shuffle instead.
-MAX_BROADCAST_COPY_KEYS = 2_000_000
-
-
-def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Keyed deduplication: one row per key; replayed landing copies are identical."""
-    return df.dropDuplicates(list(key))
-
-
-def unique_records(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """The batch topic with replayed landing copies removed, before any parsing.
-
-    The keys that occur more than once are found with a narrow aggregate over the key
-    columns alone. When there are at most `MAX_BROADCAST_COPY_KEYS` of them they are
-    broadcast: records of single keys pass an anti-join without any shuffle, and only the
-    copied records are deduplicated. Beyond that bound the whole topic is deduplicated
-    with a keyed shuffle. Later projections prune both branches to the columns they use.
+    Apply it to the columns that a job needs, parsed already: then the payload is read once, and
+    only those columns are shuffled.
     """
-    key = list(key)
-    copied = (
-        records.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
-    )
-    n = copied.count()
-    if n == 0:
-        return records
-    if n > MAX_BROADCAST_COPY_KEYS:
-        return records.dropDuplicates(key)
-    small = F.broadcast(copied)
-    single = records.join(small, key, "left_anti")
-    repeated = records.join(small, key, "left_semi").dropDuplicates(key)
-    return single.unionByName(repeated)
+    return rows.dropDuplicates(list(key))
 
 
 def flat_profiles(records: DataFrame) -> DataFrame:
-    """Every profile of the given (already distinct) records as one flat row of all 34
-    leaves."""
+    """Every profile of the landed records as one flat row of all 34 leaves, copies dropped."""
     cols = [
         F.col("p." + ".".join(path)).alias(name)
         for path, name in zip(schemas.LEAF_PATHS, schemas.LEAF_COLUMNS)
     ]
-    ex = explode_profiles(records.select("partition", "offset", "value"), keep=("partition", "offset"))
+    ex = explode_profiles(records, keep=("partition", "offset"), once=True)
     return ex.select("partition", "offset", "position", *cols)
 
 

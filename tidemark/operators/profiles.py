@@ -129,13 +129,11 @@ def key_not_null_filter(df: DataFrame, key: str = "profile_id") -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
-def profile_candidates(records: DataFrame, as_of: AsOf = None) -> DataFrame:
+def profile_candidates(records: DataFrame, as_of: AsOf = None, once: bool = False) -> DataFrame:
     """Eligible keyed rows of a topic DataFrame, with their ordering columns.
 
-    Works on batch and streaming DataFrames alike.
+    Works on batch and streaming DataFrames alike. `once` drops landing copies.
     """
-    ex = explode_profiles(
-        records.select("partition", "offset", "timestamp", "value"), PROFILE_LEAVES
-    )
+    ex = explode_profiles(records, PROFILE_LEAVES, once=once)
     rows = ex.select(*ORDER, *keyed_profile_columns(as_of))
     return key_not_null_filter(age_filter(rows))

@@ -122,9 +122,9 @@ def gender_features(p: str = "p") -> dict[str, F.Column]:
 
 def gender_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct profile with its label (female/male or null) and feature array."""
-    recs = M.unique_records(read_topic(spark, table_path(base, PT.TOPIC))).select("partition", "offset", "value")
+    recs = read_topic(spark, table_path(base, PT.TOPIC))
     ex = M.explode_profiles(
-        recs, ["gender", "name.title", "name.first", "picture.large", "nat"], keep=("partition", "offset")
+        recs, ["gender", "name.title", "name.first", "picture.large", "nat"], keep=("partition", "offset"), once=True
     )
     feats = {k: F.when(v != "", v) for k, v in gender_features().items()}
     g = F.lower(F.trim(F.col("p.gender")))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
 from tidemark.operators import reports
 from tidemark.operators.profiles import profile_candidates
@@ -103,8 +102,7 @@ HISTORY_VALUES = ["country", "email", "phone", "full_address", "username", "age"
 def versions(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every version of every valid adult profile, numbered in (timestamp, partition, offset,
     position) order, with validity intervals and the previous version's values."""
-    recs = M.unique_records(read_topic(spark, table_path(base, TOPIC)))
-    cand = profile_candidates(recs, as_of)
+    cand = profile_candidates(read_topic(spark, table_path(base, TOPIC)), as_of, once=True)
     return number_versions(cand.select("profile_id", *ORDER, *HISTORY_VALUES), "profile_id", HISTORY_VALUES)
 
 

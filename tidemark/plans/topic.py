@@ -1,8 +1,7 @@
 """Batch jobs over the landed topic (`profile_messages`).
 
-Replayed landing copies of a record (same partition and offset) are removed once, before
-any parsing, by `messages.unique_records`: only the few copied keys are shuffled, and the
-records pass through a broadcast anti-join. Jobs then parse only the leaves they read.
+Each job first parses and selects what it needs of every record, then drops replayed landing
+copies (same partition and offset), so the payload is read once and doesn't travel.
 Jobs whose result cannot change under copies (distinct counts) read the landed topic as
 is.
 """
@@ -40,18 +39,12 @@ def landed(spark: SparkSession, base: str) -> DataFrame:
     return read_topic(spark, table_path(base, TOPIC))
 
 
-def topic(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct topic records: replayed landing copies removed before any parsing."""
-    return M.unique_records(landed(spark, base))
-
-
 def _profiles(
     spark: SparkSession, base: str, paths: list[str] | None,
     keep=("partition", "offset", "timestamp"), distinct: bool = True,
 ) -> DataFrame:
     """Exploded profiles (struct `p`, `position`) of the distinct or the landed records."""
-    src = topic(spark, base) if distinct else landed(spark, base)
-    return M.explode_profiles(src.select(*keep, "value"), paths, keep=keep)
+    return M.explode_profiles(landed(spark, base), paths, keep=keep, once=distinct)
 
 
 # ---------------------------------------------------------------- record-level jobs
@@ -59,19 +52,19 @@ def _profiles(
 
 def raw_message_dump(spark: SparkSession, base: str) -> DataFrame:
     """Every record once with its coordinates, byte length and UTF-8 text, unparsed."""
-    recs = topic(spark, base).select(
+    recs = M.unique(landed(spark, base).select(
         "partition", "offset", "timestamp",
         F.length("value").cast("int").alias("n_bytes"),
         M.decode_payload(F.col("value")).alias("text"),
-    )
+    ))
     return recs
 
 
 def envelope_parse_status(spark: SparkSession, base: str) -> DataFrame:
     """Whether each record's payload yields profiles, and how many."""
-    recs = topic(spark, base).select(
+    recs = M.unique(landed(spark, base).select(
         "partition", "offset", M.profile_count(F.col("value")).alias("n_profiles")
-    )
+    ))
     return recs.select(
         "partition", "offset", (F.col("n_profiles") > 0).alias("usable"), "n_profiles"
     )
@@ -79,7 +72,7 @@ def envelope_parse_status(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, base: str) -> DataFrame:
     """Records whose payload yields no profile, with the first reason and the text (batch)."""
-    return M.quarantine(topic(spark, base))
+    return M.unique(M.quarantine(landed(spark, base)))
 
 
 def landed_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -98,8 +91,8 @@ def retried_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
     Records are grouped by the SHA-256 of their bytes rather than the bytes themselves, so
     the shuffle key is 32 bytes however large the payload.
     """
-    recs = (
-        topic(spark, base)
+    recs = M.unique(
+        landed(spark, base)
         .where(F.col("value").isNotNull() & (F.length("value") > 0))
         .select(
             "partition", "offset", "timestamp",
@@ -125,7 +118,7 @@ def retried_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def late_records(spark: SparkSession, base: str, min_lateness_minutes: int = 10) -> DataFrame:
     """Records whose create time lags the latest earlier record of their partition."""
-    recs = topic(spark, base).select("partition", "offset", "timestamp")
+    recs = M.unique(landed(spark, base).select("partition", "offset", "timestamp"))
     with_hw = running_max_before(recs, ["partition"], "offset", "timestamp", "high_water")
     lateness = F.unix_micros("high_water") - F.unix_micros("timestamp")
     return with_hw.select(
@@ -135,13 +128,13 @@ def late_records(spark: SparkSession, base: str, min_lateness_minutes: int = 10)
 
 def hourly_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Records, profiles, bytes and keyed records per partition and UTC hour."""
-    recs = topic(spark, base).select(
+    recs = M.unique(landed(spark, base).select(
         "partition", "offset",
         utc_hour(F.col("timestamp")).alias("hour"),
         M.profile_count(F.col("value")).alias("n_profiles"),
         F.coalesce(F.length("value"), F.lit(0)).alias("n_bytes"),
         F.col("key").isNotNull().cast("int").alias("keyed"),
-    )
+    ))
     return (
         recs.groupBy("partition", "hour")
         .agg(
@@ -158,9 +151,9 @@ def partition_load(spark: SparkSession, base: str) -> DataFrame:
 
     Counting per (partition, key) first is two-phase, so a hot key is combined map-side.
     """
-    recs = topic(spark, base).select(
+    recs = M.unique(landed(spark, base).select(
         "partition", "offset", "key", F.coalesce(F.length("value"), F.lit(0)).alias("n_bytes")
-    )
+    ))
     per_key = recs.groupBy("partition", "key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b")
     )
@@ -190,7 +183,7 @@ def dedupe_landed_records(spark: SparkSession, base: str, out: str | None = None
     shared work area by default) and read back.
     """
     out = out or new_work_dir(spark, "landed_records")
-    recs = M.unique_records(landed(spark, base), ["topic", "partition", "offset"])
+    recs = M.unique(landed(spark, base), ["topic", "partition", "offset"])
     # Sorting each task's rows by day keeps one open file per task at a time, with no
     # shuffle of the payloads.
     dated = recs.withColumn("day", utc_day(F.col("timestamp"))).sortWithinPartitions("day")
@@ -205,12 +198,12 @@ def dedupe_landed_records(spark: SparkSession, base: str, out: str | None = None
 
 def flatten_raw_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Every profile as one flat row of all 34 leaves with record coordinates and position."""
-    return M.flat_profiles(topic(spark, base))
+    return M.flat_profiles(landed(spark, base))
 
 
 def profile_field_null_rates(spark: SparkSession, base: str) -> DataFrame:
     """For each of the 34 leaves, how often it is null across all profiles."""
-    flat = M.flat_profiles(topic(spark, base))
+    flat = M.flat_profiles(landed(spark, base))
     aggs = [F.count(F.lit(1)).alias("n")] + [
         F.count_if(F.col(c).isNull()).alias(c) for c in schemas.LEAF_COLUMNS
     ]
@@ -337,20 +330,18 @@ def approx_distinct_profiles_daily(spark: SparkSession, base: str, rsd: float =
 def unknown_envelope_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys of envelopes and profile objects that the declared schema does not know."""
     text = M.decode_payload(F.col("value"))
-    elems = F.from_json(text, "results array<string>")["results"]
+    whole = M.parse_complete(text, "struct<results:array<string>>")
     known = F.array(*[F.lit(k) for k in schemas.PROFILE_KEYS])
-    env_keys = F.array_distinct(F.json_object_keys(text))
-    prof_keys = F.transform(elems, lambda e: F.array_except(F.array_distinct(F.json_object_keys(e)), known))
-    recs = topic(spark, base).select(
+    env_keys = F.when(whole.isNotNull(), F.array_distinct(F.json_object_keys(text)))
+    prof_keys = F.transform(whole["results"], lambda e: F.array_except(F.array_distinct(F.json_object_keys(e)), known))
+    recs = M.unique(landed(spark, base).select(
         "partition", "offset",
         F.array_remove(env_keys, "results").alias("env"),
-        F.when(env_keys.isNotNull(), prof_keys).alias("prof"),
-    )
-    env = recs.select(F.lit("envelope").alias("level"), F.explode("env").alias("key_name"))
-    prof = recs.select(F.explode("prof").alias("ks")).select(
-        F.lit("profile").alias("level"), F.explode("ks").alias("key_name")
-    )
-    return env.unionByName(prof).groupBy("level", "key_name").agg(F.count(F.lit(1)).alias("n"))
+        F.when(env_keys.isNotNull(), F.flatten(F.array_compact(prof_keys))).alias("prof"),
+    ))
+    named = lambda level, keys: F.transform(F.coalesce(keys, F.array().cast("array<string>")), lambda k: F.struct(F.lit(level).alias("level"), k.alias("key_name")))
+    both = F.concat(named("envelope", F.col("env")), named("profile", F.col("prof")))
+    return recs.select(F.inline(both)).groupBy("level", "key_name").agg(F.count(F.lit(1)).alias("n"))
 
 
 def combined_projection(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

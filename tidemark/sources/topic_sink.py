@@ -22,12 +22,3 @@ def encode_envelope(columns: Sequence[str]) -> F.Column:
 def envelope_messages(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """(keep..., key, value) with a null key and one envelope per row."""
     return df.select(*keep, F.lit(None).cast("binary").alias("key"), encode_envelope(columns).alias("value"))
-
-
-def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Write (key, value) messages to a Kafka topic or append them to a landed folder."""
-    w = messages.select("key", "value").write.options(**(options or {}))
-    if fmt == "kafka":
-        w.format("kafka").option("topic", target).save()
-    else:
-        w.mode("append").format(fmt).save(target)

@@ -12,6 +12,8 @@ repeats a (partition, offset).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,15 +117,16 @@ def ingest_with_quarantine(
 
 def profile_upsert_log(
     records: DataFrame, log: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Append eligible keyed rows with their ordering columns to the upsert log.
 
+    Copies of a record are not dropped: they can't change which row is a key's latest, so the
+    job keeps no state.
     Keyless and underage profiles are dropped before this keyed write. The current table is
     the log resolved by key over the stored table (`compact_profile_table`).
     """
     return stream_pipeline(
-        records, lambda r: profile_candidates(dedupe(r, dedupe_records), as_of), "parquet",
+        records, lambda r: profile_candidates(r, as_of), "parquet",
         checkpoint, bounded, options={"path": log},
     )
 
@@ -257,15 +260,18 @@ def start_from_latest(spark: SparkSession, records: DataFrame, topic_path: str,
     The end offset per partition is written to `marker` once; later restarts reuse it. The
     marker holds one row per topic partition, so broadcasting it is bounded.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(marker).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = [f.getPath() for f in fs.listStatus(path(marker))] if fs.exists(path(marker)) else []
+    # A run that ended while it wrote has left a folder without its success file.
+    complete = sorted(f.toString() for f in written if fs.exists(path(f, "_SUCCESS")))
+    if not complete:
         ends = spark.read.schema(schemas.TOPIC_SCHEMA).parquet(topic_path).groupBy("partition").agg(
             F.max("offset").alias("start_after")
         )
-        ends.write.parquet(marker)
-    starts = spark.read.parquet(marker)
+        complete = [f"{marker}/{uuid.uuid4().hex}"]
+        ends.write.parquet(complete[0])
+    starts = spark.read.parquet(complete[0])
     joined = records.join(F.broadcast(starts), "partition", "left")
     return joined.where(
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))

@@ -54,14 +54,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; the first failure fails the job instead of being skipped."""
+    """Wait until every query has ended; the first failure stops the others and is raised."""
     try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)  # raises what ended the query
         for q in queries:
             q.awaitTermination()
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
