@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.plans import analytics as A
 from tidemark.plans import profile_table as PT
-from tidemark.streaming import jobs, stateful
+from tidemark.streaming import jobs, profile_keeper, stateful
 from tidemark.streaming.source import await_all, topic_stream
 
 AS_OF = "2026-03-15"
@@ -52,9 +52,11 @@ def test_profile_upsert_stream_equals_batch(spark, odd):
     folder = split_topic(f"{odd}/profile_messages.parquet", 3)
     work = tempfile.mkdtemp(prefix="stream-")
     src = topic_stream(spark, folder, max_files_per_trigger=1)
-    await_all([jobs.profile_upsert_log(src, f"{work}/log", f"{work}/ck", AS_OF)])
-    merged = jobs.compact_profile_table(spark, PT.store(spark, odd), f"{work}/log", f"{work}/merged")
-    assert multiset(merged) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
+    profile_keeper.create(PT.store(spark, odd), work)
+    await_all([profile_keeper.take_in(src, work, AS_OF)])
+    profile_keeper.compact(spark, work)
+    merged = profile_keeper.profiles(spark, work)
+    assert multiset(merged.select(*schemas.PROFILE_COLUMNS)) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
 
 
 def test_live_dashboard_equals_batch_reports(spark, odd):
@@ -113,6 +115,8 @@ def test_upsert_does_not_depend_on_batch_boundaries(spark, odd, parts):
     folder = split_topic(f"{odd}/profile_messages.parquet", parts)
     work = tempfile.mkdtemp(prefix="stream-")
     src = topic_stream(spark, folder, max_files_per_trigger=1)
-    await_all([jobs.profile_upsert_log(src, f"{work}/log", f"{work}/ck", AS_OF)])
-    merged = jobs.compact_profile_table(spark, PT.store(spark, odd), f"{work}/log", f"{work}/merged")
-    assert multiset(merged) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))
+    profile_keeper.create(PT.store(spark, odd), work)
+    await_all([profile_keeper.take_in(src, work, AS_OF)])
+    profile_keeper.compact(spark, work)
+    merged = profile_keeper.profiles(spark, work)
+    assert multiset(merged.select(*schemas.PROFILE_COLUMNS)) == multiset(PT.merged_profile_table(spark, odd).select(*schemas.PROFILE_COLUMNS))

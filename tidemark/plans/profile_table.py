@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import profiles as P
+from tidemark.functions import canonical_uuid
 from tidemark.operators import reports
 from tidemark.operators.profiles import profile_candidates
 from tidemark.operators.upsert import ORDER, latest_per_key, merge_over_store
 from tidemark.operators.versions import number_versions
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import read_profile_store, read_topic, table_path
+from tidemark.sources.tables import read_analytics_docs, read_profile_store, read_topic, table_path
 
 TOPIC = "profile_messages"
 STORE = "profile_store"
@@ -96,6 +96,30 @@ def store_vs_stream_diff(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) ->
     )
 
 
+def store_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Whom the profile table and the analytics collection each lack, and where their values disagree.
+
+    Only documents that belong in the profile table count: adults with a valid id. The latest insert of an
+    id speaks for it. Both sides are brought to one row per id before they are joined.
+    """
+    values = ["country", "full_name", "gender", "registered_at", "username"]
+    docs = read_analytics_docs(spark, table_path(base, "analytics_docs")).withColumn("profile_id", canonical_uuid(F.col("profile_id")))
+    docs = docs.where(F.col("profile_id").isNotNull() & (F.col("age") > 13) & ~F.isnan("age")).groupBy("profile_id").agg(
+        F.max_by(F.struct(*values), "_id").alias("doc"), F.count(F.lit(1)).alias("documents")
+    )
+    both = store(spark, base).select("profile_id", F.struct(*values).alias("row")).join(docs, "profile_id", "full_outer")
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"row.{c}").eqNullSafe(F.col(f"doc.{c}")), F.lit(c)) for c in values]))
+    status = (
+        F.when(F.col("doc").isNull(), "store_only").when(F.col("row").isNull(), "analytics_only")
+        .when(F.size(differ) == 0, "equal").otherwise("different")
+    )
+    return both.select(
+        "profile_id", status.alias("status"),
+        F.when(status == "different", differ).otherwise(F.array().cast("array<string>")).alias("different_columns"),
+        F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
+    )
+
+
 HISTORY_VALUES = ["country", "email", "phone", "full_address", "username", "age", "gender", "full_name"]
 
 

@@ -7,6 +7,8 @@ and reads back what the sinks wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans import offsets as O
 from tidemark.plans import profile_table as PT
 from tidemark.session import new_work_dir
-from tidemark.sources.catalog import ensure_table
+from tidemark.sources.catalog import point_table
 from tidemark.sources.tables import table_path
-from tidemark.streaming import jobs, stateful
+from tidemark.streaming import jobs, profile_keeper, stateful
 from tidemark.streaming.source import await_all, topic_stream
 
 TOPIC = "profile_messages"
-
+LATER = "profile_messages_later"
 
 # Files per micro-batch: a backlog is worked off in bounded batches rather than one.
 MAX_FILES_PER_TRIGGER = 1000
@@ -52,21 +54,49 @@ def quarantine_bad_messages(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     return spark.read.schema(schema).parquet(f"{work}/quarantine").select(*cols)
 
 
-def profile_table_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def profile_table_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
     """Stream the topic into the keyed profile table over the stored table.
 
-    Eligible rows (adults with a valid key) go to the upsert log with their ordering
-    columns; the stored rows are read in place and the merged table (latest row per key,
-    stored rows otherwise) is written and registered in the catalog, whose namespace and
-    table are created only when absent.
+    The table is created from the stored rows when absent. Called again with the same `folder`, the job
+    takes in only what is new on the topic. The latest complete table is registered in the catalog.
     """
-    work = new_work_dir(spark, "profile_table_ingest")
-    q = jobs.profile_upsert_log(_topic(spark, base), f"{work}/upsert_log", f"{work}/checkpoint", as_of)
-    await_all([q])
-    merged = jobs.compact_profile_table(spark, PT.store(spark, base), f"{work}/upsert_log", f"{work}/profile_table")
-    namespace = "profiles_" + work.rsplit("-", 1)[-1][:8]
-    ensure_table(spark, namespace, "profile_table", schemas.PROFILE_TABLE_SCHEMA, f"{work}/profile_table")
-    return merged
+    folder = folder or new_work_dir(spark, "profile_table_ingest")
+    _take_in(spark, base, [TOPIC], folder, as_of)
+    current = profile_keeper.profiles(spark, folder)
+    namespace = "profiles_" + hashlib.sha1(folder.encode()).hexdigest()[:10]
+    point_table(spark, namespace, "profile_table", current.schema, profile_keeper.latest(spark, folder)[1])
+    return current.select(*schemas.PROFILE_COLUMNS)
+
+
+def _take_in(spark: SparkSession, base: str, topics: list[str], folder: str, as_of) -> profile_keeper.Change:
+    """One run of the profile job over some landings of the topic, and a compaction."""
+    profile_keeper.create(PT.store(spark, base), folder)
+    # A pattern, so that landings can be added between runs that share a checkpoint.
+    landed = topic_stream(spark, table_path(base, f"{{{','.join(topics)}}}"), max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    await_all([profile_keeper.take_in(landed, folder, as_of)])
+    return profile_keeper.compact(spark, folder)
+
+
+def continuous_profile_job(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the profile job three times: on the topic, with its second landing added, and with nothing new.
+
+    The runs share a checkpoint and a table. Returns what each took in and did to the table.
+    """
+    folder = new_work_dir(spark, "continuous_profiles")
+    runs = [[TOPIC], [TOPIC, LATER], [TOPIC, LATER]]
+    rows = [(n, *_take_in(spark, base, topics, folder, as_of)) for n, topics in enumerate(runs, 1)]
+    return spark.createDataFrame(rows, "run int, records long, kept long, inserted long, replaced long, table_rows long")
+
+
+def profile_table_compaction(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fold the upsert log into the stored profile table, landing by landing; the table afterwards.
+
+    Each row carries the place on the topic that it came from, null for rows of the stored table.
+    """
+    folder = new_work_dir(spark, "compacted_profiles")
+    for topics in ([TOPIC], [TOPIC, LATER]):
+        _take_in(spark, base, topics, folder, as_of)
+    return profile_keeper.profiles(spark, folder).withColumnRenamed("timestamp", "record_time")
 
 
 def console_profile_preview(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -164,15 +194,16 @@ def stream_fan_out(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
     either fails. Returns the row count of each resulting table.
     """
     work = new_work_dir(spark, "fan_out")
+    profile_keeper.create(PT.store(spark, base), f"{work}/profiles")
     qs = [
-        jobs.profile_upsert_log(_topic(spark, base), f"{work}/upsert_log", f"{work}/ck_profile", as_of),
+        profile_keeper.take_in(_topic(spark, base), f"{work}/profiles", as_of),
         jobs.analytics_ingest(_topic(spark, base), f"{work}/analytics", f"{work}/ck_analytics", as_of),
     ]
     await_all(qs)
-    merged = jobs.compact_profile_table(spark, PT.store(spark, base), f"{work}/upsert_log", f"{work}/merged")
+    merged = profile_keeper.compact(spark, f"{work}/profiles")
     analytics = spark.read.schema(schemas.ANALYTICS_SCHEMA).parquet(f"{work}/analytics")
     # Two numbers, one per sink, even when a table is empty.
-    counts = [("profile_table", merged.count()), ("analytics_table", analytics.count())]
+    counts = [("profile_table", merged.table_rows), ("analytics_table", analytics.count())]
     return spark.createDataFrame(counts, "sink string, rows long")
 
 

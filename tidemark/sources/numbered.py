@@ -1,0 +1,30 @@
+"""Numbered writes on plain files: each number is written once, and counts once it is complete.
+
+Spark adds the file _SUCCESS to a folder after everything else. Readers only look at folders that have
+it, so they never see half a write, and what a lost job left behind is passed over.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def complete(spark: SparkSession, root: str, number: int | None = None) -> dict[int, str]:
+    """Folder of each complete write under `root`, or of one number only."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{'*' if number is None else number}-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = sorted(f.getPath().getParent().toString() for f in found)
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+
+
+def write_once(rows: DataFrame, root: str, number: int) -> None:
+    """Write rows under a number, unless a complete write has it already."""
+    if not complete(rows.sparkSession, root, number):
+        rows.write.parquet(f"{root}/{number}-{uuid.uuid4().hex}")
+
+
+def read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    """The rows of some complete writes; none if there are no folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -22,22 +22,25 @@ from tidemark import schemas
 from tidemark.functions import canonical_uuid
 from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
-from tidemark.operators import upsert
 from tidemark.operators.profiles import profile_candidates
 
 
-def start_query(writer, checkpoint: str, bounded: bool, name: str | None = None) -> StreamingQuery:
-    """Start a configured stream writer with its checkpoint, bounded (`availableNow`) or not."""
+def start_query(writer, checkpoint: str, bounded: bool | str) -> StreamingQuery:
+    """Start a configured stream writer with its checkpoint.
+
+    `bounded`: True takes in what is there and stops; False runs until stopped; an interval such as
+    "1 minute" does so too, with a micro-batch at each interval.
+    """
     w = writer.option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    if bounded:
+    if isinstance(bounded, str):
+        w = w.trigger(processingTime=bounded)
+    elif bounded:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
 def stream_pipeline(
-    records: DataFrame, transform, fmt: str, checkpoint: str, bounded: bool = True,
+    records: DataFrame, transform, fmt: str, checkpoint: str, bounded: bool | str = True,
     output_mode: str = "append", options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Run `transform` over a streaming source into a sink of format `fmt`.
@@ -79,17 +82,18 @@ def analytics_rows(
 
 
 def analytics_ingest(
-    records: DataFrame, table: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool | str = True,
+    records: DataFrame, table: str | None, checkpoint: str, as_of=None, bounded: bool | str = True,
+    dedupe_records: bool | str = True, fmt: str = "parquet", options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append every profile of the topic to the analytics table (Parquet file sink).
+    """Append every profile of the topic to the analytics table.
 
-    The file sink commits each batch in its own metadata log, so a restart from the
-    checkpoint neither loses nor re-inserts committed rows.
+    By default that is a folder of Parquet files. The file sink commits each batch in its own
+    metadata log, so a restart from the checkpoint neither loses nor re-inserts committed rows.
+    Another sink is named by `fmt` and `options`; one without a path takes None as `table`.
     """
     return stream_pipeline(
-        records, lambda r: analytics_rows(dedupe(r, dedupe_records), as_of), "parquet",
-        checkpoint, bounded, options={"path": table},
+        records, lambda r: analytics_rows(dedupe(r, dedupe_records), as_of), fmt,
+        checkpoint, bounded, options=({"path": table} if table else {}) | (options or {}),
     )
 
 
@@ -115,46 +119,22 @@ def ingest_with_quarantine(
     return start_query(recs.writeStream.foreachBatch(each), checkpoint, bounded)
 
 
-def profile_upsert_log(
-    records: DataFrame, log: str, checkpoint: str, as_of=None, bounded: bool = True,
+def keyed_profiles(
+    records: DataFrame, table: str | None, checkpoint: str, as_of=None, bounded: bool | str = True,
+    fmt: str = "parquet", options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append eligible keyed rows with their ordering columns to the upsert log.
+    """Append eligible keyed rows with their ordering columns to a sink of the caller's choice.
 
-    Copies of a record are not dropped: they can't change which row is a key's latest, so the
+    Suits stores that replace a row by its key themselves; `profile_keeper` keeps the table on plain
+    files. Copies of a record are not dropped: they can't change which row is a key's latest, so the
     job keeps no state.
-    Keyless and underage profiles are dropped before this keyed write. The current table is
-    the log resolved by key over the stored table (`compact_profile_table`).
     """
     return stream_pipeline(
-        records, lambda r: profile_candidates(r, as_of), "parquet",
-        checkpoint, bounded, options={"path": log},
+        records, lambda r: profile_candidates(r, as_of), fmt,
+        checkpoint, bounded, options=({"path": table} if table else {}) | (options or {}),
     )
 
 
-def compact_profile_table(
-    spark: SparkSession, stored: DataFrame, log: str, out: str,
-    table: str | None = None, buckets: int | None = None,
-) -> DataFrame:
-    """Write the merged keyed table: stored rows replaced by their latest logged row.
-
-    With `table` and `buckets`, the result is a catalog table bucketed by profile_id, so
-    the next merge reads it without a shuffle.
-    """
-    from tidemark.sources.catalog import write_keyed_table
-
-    cols = schemas.PROFILE_COLUMNS
-    logged = spark.read.schema(
-        "timestamp timestamp, partition int, offset long, position int, "
-        + ", ".join(f"{c} {'int' if c == 'age' else 'string'}" for c in cols)
-    ).parquet(log)
-    merged = upsert.merge_over_store(stored.select(*cols), logged, "profile_id", cols)
-    if table and buckets:
-        write_keyed_table(merged, table, "profile_id", buckets, out)
-        return spark.table(table).select(*cols)
-    merged.write.parquet(out)
-    return spark.read.parquet(out).select(*cols)
-
-
 def console_preview(
     records: DataFrame, capture: str | None, checkpoint: str, as_of=None, bounded: bool = True,
     num_rows: int = 20, dedupe_records: bool | str = True,
