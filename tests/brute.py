@@ -91,6 +91,20 @@ def birth_date(text: str | None):
         return None
 
 
+def is_written_date(text: str | None) -> bool:
+    """Whether a text is a valid yyyy, yyyy-mm or yyyy-mm-dd, a full date perhaps with a time and zone."""
+    day, rest = (text or "")[:10], (text or "")[10:]
+    if not re.fullmatch(r"(?:[T ][0-9:.]+)?(?:Z|[+-][0-9:]+)?", rest):
+        return False
+    for form, size in (("%Y", 4), ("%Y-%m", 7), ("%Y-%m-%d", 10)):
+        try:
+            if len(day) == size and dt.datetime.strptime(day, form):
+                return True
+        except ValueError:
+            pass
+    return False
+
+
 def age(text: str | None, as_of: dt.date):
     b = birth_date(text)
     if b is None:

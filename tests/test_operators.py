@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import running_max_before
 from tidemark.operators.ranking import rank_rows
-from tidemark.operators.versions import number_versions
+from tidemark.operators.versions import ORDER, in_ordered_parts, number_versions
 
 
 def test_rank_rows_matches_sort(spark):
@@ -105,15 +105,22 @@ def test_naive_bayes_without_labels_falls_back_to_priors(spark):
     assert sorted(r.id for r in got) == [1, 2] and all(r.prediction in ("female", "male") for r in got)
 
 
-def test_versions_with_narrow_buckets_match_hourly(spark):
+def test_versions_of_a_bursting_key_are_split(spark):
     base = dt.datetime(2026, 3, 1)
-    # Invented burst: one key sends 300 rows within a few minutes.
-    rows = [("burst", base + dt.timedelta(seconds=i), i % 3, i, 0, f"c{i % 4}") for i in range(300)]
+    # Invented burst: one key sends 300 rows within a few minutes, some at the same time.
+    rows = [("burst", base + dt.timedelta(seconds=i // 2), i % 2, i, 0, f"c{i % 4}") for i in range(300)]
     df = spark.createDataFrame(rows, "id string, timestamp timestamp, partition int, offset long, position int, country string")
-    hourly = number_versions(df, "id", ["country"]).select("offset", "version", "valid_to", "is_current")
-    narrow = number_versions(df, "id", ["country"], bucket_seconds=30).select("offset", "version", "valid_to", "is_current")
-    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, narrow.collect()))
-    assert sorted(r.version for r in narrow.collect()) == list(range(1, 301))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = in_ordered_parts(df, "id", ORDER).groupBy("_part").count().collect()
+        got = {r["offset"]: r for r in number_versions(df, "id", ["country"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 4 and max(r["count"] for r in parts) < 100
+    for i, row in enumerate(rows):
+        later = rows[i + 1][1] if i < 299 else None
+        assert (got[i].version, got[i].valid_to, got[i].is_current) == (i + 1, later, i == 299)
+        assert (got[i]["_prev"] and got[i]["_prev"].country) == (rows[i - 1][5] if i else None)
 
 
 def test_name_birth_groups(spark):

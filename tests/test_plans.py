@@ -102,9 +102,9 @@ def test_pruned_parse_equals_full_parse(spark, odd):
         assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, pruned.collect()), key=repr)
 
 
-def test_version_windows_are_bucketed(spark, sf001):
+def test_version_windows_run_within_parts(spark, sf001):
     from tidemark.plans import profile_table
 
     text = plan(profile_table.versions(spark, sf001))
     windows = [line for line in text.splitlines() if "Window [" in line and "row_number" in line]
-    assert windows and all("_bucket" in line for line in windows)
+    assert windows and all("_part" in line for line in windows)

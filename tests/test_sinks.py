@@ -84,6 +84,7 @@ def test_watermarked_counts_only_closed_hours(spark, odd):
     for r in recs:
         per_hour[r["timestamp"].replace(minute=0, second=0, microsecond=0)] += len(brute.elements(r["value"]) or [])
     newest = max(r["timestamp"] for r in recs)
+    assert got
     for r in got:
         assert r.window_end - r.window_start == datetime.timedelta(hours=1)
         assert r.n <= per_hour[r.window_start]

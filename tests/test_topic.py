@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import hashlib
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,7 +122,7 @@ def test_profile_issue_lists(spark, base):
     for rec, i, e in profs:
         d = brute.text_leaf(e, "dob.date")
         g = brute.text_leaf(e, "registered.date")
-        if brute.birth_date(d) is None:
+        if not brute.is_written_date(d):
             dates.append((rec["partition"], rec["offset"], i, "dob", d))
         if brute.iso_instant(g) is None:
             dates.append((rec["partition"], rec["offset"], i, "registered", g))
@@ -168,10 +169,37 @@ def test_unknown_keys(spark, base):
     assert rows_of(T.unknown_envelope_keys(spark, base)) == srt((*k, v) for k, v in cnt.items())
 
 
-def test_hourly_arrivals_totals(spark, base):
-    recs = brute.records(topic_path(base))
-    got = T.hourly_arrivals(spark, base).agg(F.sum("records"), F.sum("n_profiles"), F.sum("n_bytes"), F.sum("keyed")).first()
-    assert tuple(got) == (
-        len(recs), sum(len(brute.elements(r["value"]) or []) for r in recs),
-        sum(len(r["value"] or b"") for r in recs), sum(r["key"] is not None for r in recs),
+def test_hourly_arrivals(spark, base):
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in brute.records(topic_path(base)):
+        found = want[r["partition"], r["timestamp"].replace(minute=0, second=0, microsecond=0)]
+        for i, n in enumerate((1, len(brute.elements(r["value"]) or []), len(r["value"] or b""), r["key"] is not None)):
+            found[i] += n
+    assert rows_of(T.hourly_arrivals(spark, base)) == srt((*k, *v) for k, v in want.items())
+
+
+def test_combined_projection(spark, base):
+    want = []
+    for _, _, e in brute.profiles(topic_path(base)):
+        leaf = lambda path: brute.text_leaf(e, path)
+        age = brute.age(leaf("dob.date"), AS_OF)
+        if age is not None and age > 13:
+            want.append((
+                leaf("name.title"), leaf("login.uuid"), leaf("gender"), brute.join_ws(" ", leaf("name.last"), leaf("name.first")),
+                leaf("login.username"), brute.sha(leaf("email")), brute.domain(leaf("email")), brute.sha(leaf("phone")),
+                brute.sha(brute.join_ws(", ", leaf("location.city"), leaf("location.state"), leaf("location.country"))),
+                age, leaf("registered.date"), leaf("nat"),
+            ))
+    assert rows_of(T.combined_projection(spark, base)) == srt(want)
+
+
+def test_written_forms_of_birth_dates(spark, tmp_path):
+    # Dates made up for the test.
+    good = ["1990", "1990-05", "1990-05-06", "1990-05-06T07:08:09.123Z", "1990-05-06 07:08+02:00"]
+    bad = [" 1990-05-06", "1990-5-6", "12345-01-01", "1990-05-06 junk", "1990-02-30", "1990-13", "", None]
+    rows = [(0, i, bytearray(json.dumps({"results": [{"dob": {"date": d}, "registered": {"date": "2020-01-01"}}]}).encode())) for i, d in enumerate(good + bad)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    records.selectExpr("cast(null as binary) key", "value", "'t' topic", "partition", "offset", "timestamp'2026-03-01' timestamp", "0 timestampType").write.parquet(
+        f"{tmp_path}/profile_messages.parquet"
     )
+    assert [r.raw for r in T.unreadable_dates(spark, str(tmp_path)).orderBy("offset").collect()] == bad

@@ -59,19 +59,18 @@ def explode_profiles(
     records: DataFrame,
     paths: Sequence[str] | None = None,
     keep: Sequence[str] = ("partition", "offset", "timestamp"),
-    once: bool = False,
+    once: bool | str = False,
+    key: Sequence[str] = RECORD_KEY,
 ) -> DataFrame:
     """One row per profile: kept record columns, 0-based `position` and struct `p`.
 
     `paths` prunes the parsed leaves to those a job reads. A null or empty `results` gives
-    no row; a null element gives one row whose leaves are all null. `once` drops landing copies
-    between parsing and exploding.
+    no row; a null element gives one row whose leaves are all null. `once` drops records that repeat
+    `key`, as `unique` does, between parsing and exploding.
     """
     results = parse_envelope(decode_payload(F.col("value")), paths)["results"]
-    parsed = records.select(*dict.fromkeys([*keep, *(RECORD_KEY if once else [])]), results.alias("results"))
-    if once:
-        parsed = unique(parsed)
-    return parsed.select(*keep, F.posexplode("results").alias("position", "p")).select(
+    parsed = records.select(*dict.fromkeys([*keep, *(key if once else [])]), results.alias("results"))
+    return unique(parsed, key, once).select(*keep, F.posexplode("results").alias("position", "p")).select(
         *keep, F.col("position").cast("int").alias("position"), "p"
     )
 
@@ -81,13 +80,23 @@ def leaf(path: str) -> Column:
     return F.col("p." + path)
 
 
-def unique(rows: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+def unique(rows: DataFrame, key: Sequence[str] = RECORD_KEY, once: bool | str = True) -> DataFrame:
     """Drop replayed landing copies of records, which are identical.
 
     Apply it to the columns that a job needs, parsed already: then the payload is read once, and
     only those columns are shuffled.
+
+    On a stream, `True` keeps every key seen as state, across micro-batches and restarts. A duration
+    such as "1 day" keeps a key only that long in processing time: no record is ever discarded as
+    late, and the state stays bounded by the records of one horizon. `False` keeps all rows, as suits
+    a Kafka source, which never repeats a key.
     """
-    return rows.dropDuplicates(list(key))
+    if not once:
+        return rows
+    if once is True:
+        return rows.dropDuplicates(list(key))
+    seen = rows.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", once)
+    return seen.dropDuplicatesWithinWatermark(list(key)).drop("_arrival")
 
 
 def flat_profiles(records: DataFrame) -> DataFrame:

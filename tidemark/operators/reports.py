@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import iso_instant
 from tidemark.operators.ranking import rank_rows
-from tidemark.session import work_root
+from tidemark.session import kept
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -48,7 +48,8 @@ def _rank_window(column: str) -> Window:
 def with_share(counts: DataFrame) -> DataFrame:
     """Add share = n / sum(n) over all rows of `counts`.
 
-    The total is one number, computed by a two-phase aggregate and passed back as a literal.
+    The total is one number, computed by a two-phase aggregate and passed back as a literal. `counts` is
+    read twice for that, so pass stored rows.
     """
     total = counts.agg(F.sum("n")).first()[0]
     return counts.withColumn("share", (F.col("n") / F.lit(total or 0)).cast("double"))
@@ -56,12 +57,12 @@ def with_share(counts: DataFrame) -> DataFrame:
 
 def gender_share(df: DataFrame) -> DataFrame:
     """Count and fraction of each non-null gender value; shares sum to 1."""
-    return with_share(value_counts(df, "gender")).select("gender", "n", "share")
+    return with_share(kept(value_counts(df, "gender"))).select("gender", "n", "share")
 
 
 def top_domain_share(df: DataFrame, k: int = 3) -> DataFrame:
     """The k most frequent domains, each with its share among those k rows only."""
-    top = top_counts(df, "domain_name", k)
+    top = kept(top_counts(df, "domain_name", k))
     return with_share(top).select("rank", "domain_name", "n", "share")
 
 
@@ -162,6 +163,5 @@ def dashboard_reports(df: DataFrame) -> DataFrame:
     """
     # The counts hold one row per distinct value; materialise them once so that the three
     # counted reports and their totals read the small table instead of rescanning the input.
-    work_root(df.sparkSession)
-    counts = report_counts(df).checkpoint(eager=True)
+    counts = kept(report_counts(df))
     return dashboard_from_parts(counts, earliest_candidates(df, 5))

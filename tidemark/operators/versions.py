@@ -1,10 +1,9 @@
 """Ordered versions per key with validity intervals, safe for hot keys.
 
 Numbering versions with a window partitioned by key alone would put every row of a hot key
-into one task. Rows are instead bucketed by key and a time slice of their timestamp (the
-first ordering field, so buckets are ordered too; an hour by default). A small per-bucket aggregate gives each
-bucket's version offset, its first timestamp and its last row; the per-row window then
-runs within one (key, hour) bucket.
+into one task. Rows are instead range-partitioned by key and order, which cuts a frequent key
+into several parts however its rows lie in time. A small aggregate gives each part's version
+offset, its first timestamp and its last row; the per-row window then runs within one part.
 """
 
 from __future__ import annotations
@@ -14,57 +13,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import kept
 
 ORDER = ["timestamp", "partition", "offset", "position"]
 
 
-def number_versions(
-    df: DataFrame,
-    key: str,
-    values: Sequence[str],
-    order: Sequence[str] = ORDER,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
+def in_ordered_parts(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `_part`, the number of the range that a row lies in; it never falls along a key's order.
+
+    The rows are stored, so that all who read them see the same parts.
+    """
+    return kept(df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+
+
+def number_versions(df: DataFrame, key: str, values: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
     """Add version (from 1), valid_from, valid_to, is_current and `_prev` (previous values).
 
     `order` must start with the timestamp column and be unique per key. `_prev` is a
-    struct of `values` of the previous version, null for version 1. Rows are bucketed by
-    time slices of `bucket_seconds` (an hour by default); any width keeps buckets in order,
-    so a key that bursts within one hour can be spread by narrowing it.
+    struct of `values` of the previous version, null for version 1.
     """
     ts = order[0]
-    vals = list(values)
-    width = bucket_seconds * 1_000_000
-    bucket = F.timestamp_micros(F.unix_micros(F.col(ts)) - F.pmod(F.unix_micros(F.col(ts)), F.lit(width)))
-    # One shuffle by (key, bucket) feeds both the bucket aggregate and the per-row window,
-    # so the input is computed once and a hot key spreads over its time slices.
-    b = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
-    row = F.struct(*[F.col(v) for v in vals])
-    ord_struct = F.struct(*[F.col(o) for o in order])
-    per_bucket = b.groupBy(key, "_bucket").agg(
+    parts = in_ordered_parts(df, key, order)
+    row = F.struct(*values)
+    per_part = parts.groupBy(key, "_part").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(F.col(ts)).alias("_first_ts"),
-        F.max_by(row, ord_struct).alias("_last"),
+        F.min(ts).alias("_first_ts"),
+        F.max_by(row, F.struct(*order)).alias("_last"),
     )
-    kw = Window.partitionBy(key).orderBy("_bucket")
-    per_bucket = per_bucket.select(
-        key, "_bucket",
-        F.coalesce(
-            F.sum("_n").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.lead("_first_ts").over(kw).alias("_next_ts"),
-        F.lag("_last").over(kw).alias("_prev_last"),
+    # At most one row for each key and part.
+    of_key = Window.partitionBy(key).orderBy("_part")
+    per_part = per_part.select(
+        key, "_part",
+        F.coalesce(F.sum("_n").over(of_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first_ts").over(of_key).alias("_next_ts"),
+        F.lag("_last").over(of_key).alias("_prev_last"),
     )
-    j = b.join(per_bucket, [key, "_bucket"])
-    bw = Window.partitionBy(key, "_bucket").orderBy(*order)
-    rn = F.row_number().over(bw)
-    nxt = F.lead(F.col(ts)).over(bw)
-    prev = F.lag(row).over(bw)
-    return j.select(
+    within = Window.partitionBy(key, "_part").orderBy(*order)
+    number = F.row_number().over(within)
+    following = F.lead(ts).over(within)
+    return parts.join(per_part, [key, "_part"]).select(
         *df.columns,
-        (F.col("_before") + rn).cast("int").alias("version"),
+        (F.col("_before") + number).cast("int").alias("version"),
         F.col(ts).alias("valid_from"),
-        F.coalesce(nxt, F.col("_next_ts")).alias("valid_to"),
-        (nxt.isNull() & F.col("_next_ts").isNull()).alias("is_current"),
-        F.when(rn == 1, F.col("_prev_last")).otherwise(prev).alias("_prev"),
+        F.coalesce(following, "_next_ts").alias("valid_to"),
+        (following.isNull() & F.col("_next_ts").isNull()).alias("is_current"),
+        F.when(number == 1, F.col("_prev_last")).otherwise(F.lag(row).over(within)).alias("_prev"),
     )

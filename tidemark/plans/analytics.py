@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_uuid, iso_instant, utc_day
 from tidemark.operators import reports
+from tidemark.session import kept
 from tidemark.sources.tables import read_analytics_docs, stored_analytics_scan as _scan, table_path
 
 ANALYTICS = "analytics_docs"
@@ -132,10 +133,10 @@ def population_gap_report(spark: SparkSession, base: str) -> DataFrame:
         .when(F.col("age") <= 13, "child")
         .otherwise("eligible")
     )
-    firsts = groups.select(category.alias("category"), F.lit(1).cast("long").alias("n"))
-    repeats = groups.select(F.lit("repeat").alias("category"), (F.col("copies") - 1).alias("n"))
+    first = F.struct(category.alias("category"), F.lit(1).cast("long").alias("n"))
+    repeats = F.struct(F.lit("repeat").alias("category"), (F.col("copies") - 1).alias("n"))
     return (
-        firsts.unionByName(repeats)
+        groups.select(F.inline(F.array(first, repeats)))
         .groupBy("category")
         .agg(F.sum("n").cast("long").alias("n"))
         .where(F.col("n") > 0)
@@ -171,9 +172,8 @@ def approx_heavy_domains(
     The per-domain counts are combined map-side, so the shuffle carries one row per
     distinct domain and task; the counts are then exact, well inside the allowed error.
     """
-    df = _docs(spark, base).where(F.col("domain_name").isNotNull())
-    counts = reports.value_counts(df, "domain_name")
-    total = df.count()
+    counts = kept(reports.value_counts(_docs(spark, base), "domain_name"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "domain_name", F.col("n").alias("approx_n")
     )

@@ -16,7 +16,7 @@ from tidemark.operators import messages as M
 from tidemark.operators.graph import connected_components
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans import profile_table as PT
-from tidemark.session import work_root
+from tidemark.session import kept
 from tidemark.sources.tables import read_topic, table_path
 
 
@@ -24,7 +24,7 @@ def identity_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     """Connected clusters of ids sharing an e-mail or phone digest, named by their smallest id."""
     st = PT.store(spark, base).select("profile_id", "email", "phone")
     hist = PT.candidates(spark, base, as_of).select("profile_id", "email", "phone")
-    rows = st.unionByName(hist)
+    rows = kept(st.unionByName(hist).distinct())
     nodes = rows.select(F.col("profile_id").alias("id"))
     memberships = rows.select(
         F.col("profile_id").alias("id"),
@@ -143,8 +143,7 @@ def gender_imputation(spark: SparkSession, base: str, holdout=None) -> DataFrame
     which are then predicted too so that accuracy can be measured on them.
     """
     # Parsed once and written to the shared work area: training and scoring both read it.
-    work_root(spark)
-    rows = gender_profiles(spark, base).checkpoint(eager=True)
+    rows = kept(gender_profiles(spark, base))
     labelled = rows.where(F.col("label").isNotNull())
     train_rows = labelled if holdout is None else labelled.where(~holdout)
     target = rows.where(F.col("label").isNull())

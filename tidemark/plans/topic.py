@@ -27,6 +27,7 @@ from tidemark.functions import (
 from tidemark.operators import messages as M
 from tidemark.operators import profiles as P
 from tidemark.operators.ordered import running_max_before
+from tidemark.operators.versions import number_versions
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_topic, table_path
@@ -252,13 +253,20 @@ def invalid_emails(spark: SparkSession, base: str) -> DataFrame:
     return rows.where(F.col("issue").isNotNull())
 
 
+# yyyy, yyyy-mm or yyyy-mm-dd; a full date may be followed by a time, a zone or both.
+WRITTEN_DATE = r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?)?)?\z"
+
+
 def unreadable_dates(spark: SparkSession, base: str) -> DataFrame:
-    """Birth and registration dates that are null or cannot be read, per field."""
+    """Birth and registration dates that are null or cannot be read, per field.
+
+    A birth date must be written as in WRITTEN_DATE; ages are computed from looser forms too.
+    """
     ex = _profiles(spark, base, ["dob.date", "registered.date"], keep=("partition", "offset"))
     dob = F.col("p.dob.date")
     reg = F.col("p.registered.date")
     fields = F.array(
-        F.struct(F.lit("dob").alias("field"), dob.alias("raw"), birth_date(dob).isNull().alias("bad")),
+        F.struct(F.lit("dob").alias("field"), dob.alias("raw"), (~F.coalesce(dob.rlike(WRITTEN_DATE), F.lit(False)) | birth_date(dob).isNull()).alias("bad")),
         F.struct(F.lit("registered").alias("field"), reg.alias("raw"), iso_instant(reg).isNull().alias("bad")),
     )
     rows = ex.select("partition", "offset", "position", F.inline(F.filter(fields, lambda x: x["bad"])))
@@ -389,11 +397,8 @@ def domain_migrations(spark: SparkSession, base: str) -> DataFrame:
 
     Domains are compared lower-cased and trimmed; sightings without a domain are skipped,
     so a move is counted between the surrounding known domains. Sightings are ordered by
-    (timestamp, partition, offset, position) and numbered per (id, hour) bucket, so a hot
-    id does not land in one task.
+    (timestamp, partition, offset, position).
     """
-    from tidemark.operators.versions import number_versions
-
     ex = _profiles(spark, base, ["login.uuid", "email"])
     rows = ex.select(
         canonical_uuid(F.col("p.login.uuid")).alias("profile_id"),

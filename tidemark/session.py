@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and skew
 # splitting, and UTC so that printed timestamps read as the stored instants.
@@ -61,6 +61,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """The rows written to the shared work folder, so that what reads them twice computes them once."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"

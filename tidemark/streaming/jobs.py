@@ -53,30 +53,12 @@ def stream_pipeline(
     return start_query(w, checkpoint, bounded)
 
 
-def dedupe(records: DataFrame, enabled: bool | str = True) -> DataFrame:
-    """Drop replayed landing copies of a record, across micro-batches and restarts.
-
-    `True` keeps every seen (partition, offset) key as state, which is exact. A duration
-    such as "1 day" keeps a key only that long in processing time: copies landing within
-    the horizon are dropped, no record is ever discarded as late, and the state stays
-    bounded by the records of one horizon. `False` turns deduplication off (Kafka sources
-    never repeat a key).
-    """
-    if enabled is False:
-        return records
-    key = ["partition", "offset"]
-    if enabled is True:
-        return records.dropDuplicates(key)
-    seen = records.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", enabled)
-    return seen.dropDuplicatesWithinWatermark(key).drop("_arrival")
-
-
 def analytics_rows(
-    records: DataFrame, as_of=None, coordinates: bool = False
+    records: DataFrame, as_of=None, coordinates: bool = False, once: bool | str = False
 ) -> DataFrame:
     """The eight analytics columns for every profile of every record, no filter."""
     keep = ("partition", "offset", "timestamp")
-    ex = M.explode_profiles(records.select(*keep, "value"), P.ANALYTICS_LEAVES, keep=keep)
+    ex = M.explode_profiles(records.select(*keep, "value"), P.ANALYTICS_LEAVES, keep=keep, once=once)
     extra = ["partition", "offset", "position", "timestamp"] if coordinates else []
     return ex.select(*extra, *P.analytics_columns(as_of))
 
@@ -92,7 +74,7 @@ def analytics_ingest(
     Another sink is named by `fmt` and `options`; one without a path takes None as `table`.
     """
     return stream_pipeline(
-        records, lambda r: analytics_rows(dedupe(r, dedupe_records), as_of), fmt,
+        records, lambda r: analytics_rows(r, as_of, once=dedupe_records), fmt,
         checkpoint, bounded, options=({"path": table} if table else {}) | (options or {}),
     )
 
@@ -106,7 +88,7 @@ def ingest_with_quarantine(
 
     Both are written to `<folder>/batch_id=<id>` and replaced when a batch is replayed.
     """
-    recs = dedupe(records, dedupe_records)
+    recs = M.unique(records, once=dedupe_records)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -144,7 +126,7 @@ def console_preview(
     With `capture`, each batch is also written to `capture/batch_id=<id>` (replaced when
     the batch is replayed) so that the printed rows can be read back.
     """
-    ex = M.explode_profiles(dedupe(records, dedupe_records).select("partition", "offset", "timestamp", "value"), P.PROFILE_LEAVES)
+    ex = M.explode_profiles(records, P.PROFILE_LEAVES, once=dedupe_records)
     rows = P.age_filter(ex.select(*P.profile_columns(as_of)))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +151,7 @@ def json_batch_export(
 
     The folder is overwritten when a batch is replayed, so a replay adds nothing.
     """
-    rows = analytics_rows(dedupe(records, dedupe_records), as_of)
+    rows = analytics_rows(records, as_of, once=dedupe_records)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").json(f"{root}/{batch_id}")
@@ -194,9 +176,9 @@ def resume_analytics(
     stream-static join broadcasts a table whose size is fixed by the topic layout.
     Partitions without a committed position start at 0.
     """
-    recs = dedupe(records, dedupe_records).join(F.broadcast(resume_points), "partition", "left")
+    recs = records.join(F.broadcast(resume_points), "partition", "left")
     recs = recs.where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0)))
-    rows = analytics_rows(recs, as_of, coordinates=True).drop("timestamp")
+    rows = analytics_rows(recs, as_of, coordinates=True, once=dedupe_records).drop("timestamp")
     return start_query(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
 
 
@@ -209,8 +191,7 @@ def deduped_analytics(
     payload; replayed landing copies have equal bytes and are dropped by the same state.
     """
     recs = records.where(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-    recs = recs.dropDuplicates(["_digest"])
-    rows = analytics_rows(recs, as_of)
+    rows = M.explode_profiles(recs, P.ANALYTICS_LEAVES, keep=(), once=True, key=["_digest"]).select(*P.analytics_columns(as_of))
     return start_query(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
 
 
@@ -225,9 +206,9 @@ def update_log(agg: DataFrame, out: str, checkpoint: str, bounded: bool, where=N
     return start_query(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint, bounded)
 
 
-def valid_profiles(records: DataFrame) -> DataFrame:
+def valid_profiles(records: DataFrame, once: bool | str = False) -> DataFrame:
     """(partition, offset, timestamp, position, profile_id) for profiles with a valid key."""
-    ex = M.explode_profiles(records.select("partition", "offset", "timestamp", "value"), ["login.uuid"])
+    ex = M.explode_profiles(records, ["login.uuid"], once=once)
     return ex.select(
         "partition", "offset", "timestamp", "position",
         canonical_uuid(F.col("p.login.uuid")).alias("profile_id"),

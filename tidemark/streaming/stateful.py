@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import reports
-from tidemark.streaming.jobs import analytics_rows, dedupe, start_query, update_log, valid_profiles
+from tidemark.streaming.jobs import analytics_rows, start_query, update_log, valid_profiles
 
 
 def hourly_window(ts: str = "timestamp") -> F.Column:
@@ -32,7 +32,7 @@ def hot_key_alerts(
     dedupe_records: bool | str = True, lateness: str | None = None,
 ) -> StreamingQuery:
     """Alert on (hour, profile id) pairs with at least `threshold` profiles, as they fill."""
-    prof = valid_profiles(dedupe(_bounded_by(records, lateness), dedupe_records))
+    prof = valid_profiles(_bounded_by(records, lateness), dedupe_records)
     agg = prof.groupBy(hourly_window().alias("w"), "profile_id").agg(F.count(F.lit(1)).alias("n"))
     agg = agg.select(F.col("w.start").alias("window_start"), "profile_id", "n")
     return update_log(agg, out, checkpoint, bounded, where=F.col("n") >= threshold)
@@ -50,7 +50,7 @@ def windowed_country_counts(
 ) -> StreamingQuery:
     """Analytics rows per UTC hour of record time and country, however late they arrive
     (unless `lateness` bounds it)."""
-    rows = analytics_rows(dedupe(_bounded_by(records, lateness), dedupe_records), as_of, coordinates=True)
+    rows = analytics_rows(_bounded_by(records, lateness), as_of, coordinates=True, once=dedupe_records)
     agg = rows.groupBy(hourly_window().alias("w"), "country").agg(F.count(F.lit(1)).alias("n"))
     agg = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country", "n"
@@ -69,11 +69,10 @@ def watermarked_hourly_counts(
     """
     from tidemark.operators.messages import profile_count
 
-    recs = records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
+    counted = records.select("partition", "offset", "timestamp", profile_count(F.col("value")).alias("n"))
+    recs = counted.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
     agg = recs.groupBy(hourly_window().alias("w")).agg(
-        F.sum(profile_count(F.col("value"))).cast("long").alias("n")
+        F.sum("n").cast("long").alias("n")
     )
     agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     return start_query(
@@ -101,7 +100,7 @@ def hourly_profile_totals(
     dedupe_records: bool | str = True,
 ) -> StreamingQuery:
     """Profiles with a valid key per UTC hour of record time."""
-    prof = valid_profiles(dedupe(records, dedupe_records))
+    prof = valid_profiles(records, dedupe_records)
     agg = prof.groupBy(hourly_window().alias("w")).agg(F.count(F.lit(1)).alias("n"))
     agg = agg.select(F.col("w.start").alias("window_start"), "n")
     return update_log(agg, out, checkpoint, bounded)
@@ -139,10 +138,12 @@ def live_dashboard(
     `<table>/v=<batch_id>` and replaced when the batch is replayed. A batch reads the
     previous version, folds in its own rows and writes the next.
     """
-    rows = analytics_rows(dedupe(records, dedupe_records), as_of)
+    rows = analytics_rows(records, as_of, once=dedupe_records)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Counts and earliest registrations both read the batch.
+        batch.persist()
         counts = reports.report_counts(batch)
         early = reports.earliest_candidates(batch, 5)
         if batch_id > 0:
@@ -152,6 +153,7 @@ def live_dashboard(
             early = reports.earliest_of(early.unionByName(prev_e), 5)
         counts.write.mode("overwrite").parquet(f"{state}/counts/v={batch_id}")
         early.write.mode("overwrite").parquet(f"{state}/earliest/v={batch_id}")
+        batch.unpersist()
         c = spark.read.parquet(f"{state}/counts/v={batch_id}")
         e = spark.read.parquet(f"{state}/earliest/v={batch_id}")
         reports.dashboard_from_parts(c, e).write.mode("overwrite").parquet(f"{state}/reports/v={batch_id}")
