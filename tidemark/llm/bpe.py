@@ -42,8 +42,9 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 @lru_cache(1)
 def character_classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    # Categories are two letters long, of which the first tells the kind.
+    kinds = np.frombuffer("".join(map(unicodedata.category, map(chr, range(0x110000)))).encode(), "S1")[::2]
+    table = np.select([kinds == b"L", kinds == b"N"], [LETTER, NUMBER], OTHER).astype(np.uint8)
     table[WHITE_SPACE] = SPACE
     return table
 
