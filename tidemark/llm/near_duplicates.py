@@ -6,8 +6,10 @@ puts documents with the longest common prefix side by side, so the depth at whic
 compared adapts to how crowded a region is. Neighbours whose signatures look alike are candidates;
 their whole sets then decide. Links are followed to connected components.
 
-Where more than NEIGHBOURS documents in a row look alike, each is linked to the next NEXT of its
-run in every tree rather than to all of them.
+Where more than NEIGHBOURS documents in a row look alike, each is compared with the next NEXT of its
+run in every tree rather than with all of them. What such runs leave apart is then compared in full:
+an original may be all that links thousands of copies, and stand far from most of them in every tree.
+Documents that are linked by then are not compared with each other again.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import RunHasher, text_slices, texts_of
+from tidemark.llm.batches import RunHasher, gather_runs, text_slices, texts_of
 from tidemark.operators.graph import connected_components
 from tidemark.session import new_work_dir
 
@@ -33,6 +35,9 @@ NEIGHBOURS = 16
 NEXT = 3
 # Likeness by signature bits from which sets are compared: five standard errors below PERCENT.
 SURELY_UNLIKE = 0.53
+# Shingles in a block of documents that are compared in full; each document counts as LEAST_SHINGLES at least.
+BLOCK_SHINGLES = 1 << 20
+LEAST_SHINGLES = 512
 
 
 @lru_cache(1)
@@ -92,8 +97,8 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, print binary, signature binary")
 
 
-def neighbour_pairs(order: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of sorted rows that are near each other and look alike.
+def neighbour_pairs(order: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of sorted rows that are near each other and look alike, and whether their run may go on further.
 
     order: (rows, 1 + DEPTH), the tree and its part of the signature. sketch: (rows, bits / 64).
     """
@@ -102,15 +107,19 @@ def neighbour_pairs(order: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray,
     for d in range(1, min(NEIGHBOURS, n - 1) + 1):
         agree = 1 - np.bitwise_count(sketch[d:] ^ sketch[:-d]).sum(axis=1) / bits
         alike[d, : n - d] = (2 * agree - 1 >= SURELY_UNLIKE) & (order[d:, 0] == order[:-d, 0])
-    # In a run of more rows than are compared, only the nearest ones are linked.
+    goes_on = alike[NEIGHBOURS // 2 + 1 :].any(axis=0)
+    # In a run of more rows than are compared, only the nearest ones are paired.
     crowded = alike[1:].all(axis=0)
     alike[NEXT + 1 :, crowded] = False
     steps, left = np.nonzero(alike)
-    return left, left + steps
+    return left, left + steps, goes_on[left]
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """(a, b) with a < b: distinct documents next to each other in some tree that look alike."""
+    """(a, b, goes_on) with a < b: distinct documents next to each other in some tree that look alike.
+
+    goes_on tells whether they are in a run that may hold more like them than were paired.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -120,9 +129,9 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind).reshape(table.num_rows, -1)
             ids = table["doc_id"].to_numpy()
             order = np.column_stack([table["tree"].to_numpy(), column("prefix", ">u4")])
-            left, right = neighbour_pairs(order, column("sketch", np.uint64))
+            left, right, goes_on = neighbour_pairs(order, column("sketch", np.uint64))
             a, b = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(goes_on)], ["a", "b", "goes_on"])
             held = table.slice(max(0, table.num_rows - NEIGHBOURS)).to_batches()[0]
 
     def add_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,27 +148,151 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         trees.select("doc_id", "tree", prefix.alias("prefix"), "sketch")
         .repartitionByRange("tree", "prefix", "doc_id")
         .sortWithinPartitions("tree", "prefix", "doc_id")
-        .mapInArrow(run, "a long, b long")
+        .mapInArrow(run, "a long, b long, goes_on boolean")
         .where("a < b")
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.max("goes_on").alias("goes_on"))
     )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets share at least `percent` of their union."""
+def whole_sets(docs: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents in `asked`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(texts_of(batch), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(asked, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.join(asked, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets share at least `percent` of their union."""
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def linked_labels(links: DataFrame) -> DataFrame:
+    """(id, label): the smallest id that links (a, b) lead to, for every id that has one."""
+    members = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("attr"))
+    return connected_components(members.select("id"), members)
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each one on the right."""
+    shape = len(left), len(right)
+    _, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    rows = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    columns = column[: len(rows[0])], column[len(rows[0]) :]
+    held = [np.bincount(c, minlength=column.max(initial=-1) + 1) for c in columns]
+    # Common shingles are counted by a matrix product, rare ones pair by pair.
+    pairs = held[0] * held[1]
+    common = np.flatnonzero(pairs * 256 > shape[0] * shape[1])
+    shared = np.zeros(shape, np.float32)
+    place = np.full(len(pairs), -1)
+    place[common] = np.arange(len(common))
+    for start in range(0, len(common), 1024):
+        sides = []
+        for n, row, col in zip(shape, rows, columns):
+            at = place[col] - start
+            here = (at >= 0) & (at < 1024)
+            side = np.zeros((n, 1024), np.float32)
+            side[row[here], at[here]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    pairs[common] = 0
+    asked = np.flatnonzero(pairs[columns[0]])
+    order = np.argsort(columns[1], kind="stable")
+    first = np.cumsum(held[1]) - held[1]
+    step = np.cumsum(held[1][columns[0][asked]]) // (1 << 22)
+    for part in np.split(asked, np.flatnonzero(np.diff(step)) + 1):
+        col = columns[0][part]
+        other = rows[1][gather_runs(order, first[col], held[1][col])]
+        cells = np.repeat(rows[0][part], held[1][col]) * shape[1] + other
+        shared += np.bincount(cells, minlength=shared.size).reshape(shape)
+    return shared
+
+
+def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of labels that links join, without those that other pairs join already.
+
+    linked: (rows, columns). left, right: the label of each row and of each column.
+    """
+    labels = np.concatenate([left, right])
+    group, found = np.unique(labels, return_inverse=True)[1], []
+    for row in range(len(left)):
+        columns = len(left) + np.flatnonzero(linked[row])
+        others, first = np.unique(group[columns], return_index=True)
+        new = others != group[row]
+        if new.any():
+            found += [(int(labels[row]), int(labels[c])) for c in columns[first[new]]]
+            group[np.isin(group, others[new])] = group[row]
+    return found
+
+
+def links_between(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): labels that links between their documents join, from comparing all documents of a region in full.
+
+    members: (doc_id, n_shingles, label, region). Documents with the same label are taken as linked.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        block, label = table["block"].to_numpy(), table["label"].to_numpy()
+        sets = [s.values.to_numpy() for s in table["shingles"]]
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        found = []
+        if len(left) and len(right) and len(np.unique(label)) > 1:
+            sizes = np.array([len(s) for s in sets])
+            shared = shared_counts([sets[k] for k in left], [sets[k] for k in right])
+            linked = (shared > 0) & (100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared))
+            found = joining_links(linked, label[left], label[right])
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    # The largest label's documents have blocks of their own, which are not compared with each other.
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    labels = members.groupBy("region", "label").agg(weight.alias("weight"))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    regions = labels.groupBy("region").agg(
+        F.max(F.struct("weight", "label")).alias("largest"), F.sum("weight").alias("weight")
+    ).select(
+        "region",
+        F.col("largest.label").alias("largest"),
+        blocks(F.col("largest.weight")).alias("own"),
+        blocks(F.col("weight") - F.col("largest.weight")).alias("rest"),
+    )
+    is_largest = F.col("label") == F.col("largest")
+    place = F.when(is_largest, F.col("rest") + F.pmod(F.xxhash64("doc_id"), "own")).otherwise(F.pmod(F.xxhash64("doc_id"), "rest"))
+    last = F.when(is_largest, F.col("rest")).otherwise(F.col("rest") + F.col("own")) - 1
+    placed = members.join(F.broadcast(regions), "region").select(
+        "region", "doc_id", "label", place.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
+    )
+    return (
+        placed.join(whole_sets(docs, members.select("doc_id"), words), "doc_id")
+        .select("region", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "label", "shingles")
+        .groupBy("region", "i", "j")
+        .applyInArrow(run, "a long, b long")
+    )
+
+
+def joined_labels(docs: DataFrame, classes: DataFrame, pairs: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """(class_id, joined_id): what labels become once long runs are compared in full, or None if nothing is left to compare."""
+    label_of = lambda side: F.coalesce(f"label_{side}", side).alias(side)
+    named = pairs.where("goes_on").join(labels.toDF("a", "label_a"), "a", "left").join(labels.toDF("b", "label_b"), "b", "left")
+    apart = named.select(label_of("a"), label_of("b")).where("a != b").distinct().checkpoint()
+    if apart.isEmpty():
+        return None
+    regions = linked_labels(apart).toDF("label", "region")
+    members = classes.select("doc_id", "n_shingles").join(labels.toDF("doc_id", "label"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label")
+    )
+    members = members.join(regions, "label").checkpoint()
+    return linked_labels(links_between(docs, members, words, percent).checkpoint()).toDF("class_id", "joined_id")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -176,14 +309,16 @@ def near_duplicates(
     folder = new_work_dir(spark, "sketches")
     sketch_documents(docs, words).write.parquet(folder)
     sketches = spark.read.parquet(folder)
-    classes = sketches.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
+    classes = sketches.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
     pairs = candidate_pairs(classes).checkpoint()
     links = confirmed_links(docs, pairs, words, percent).checkpoint()
-    members = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("attr"))
-    labels = connected_components(members.select("id"), members)
+    labels = linked_labels(links)
     named = classes.select("print", F.col("doc_id").alias("id")).join(labels, "id", "left").select(
         "print", F.coalesce("label", "id").alias("class_id")
     )
+    joined = joined_labels(docs, classes, pairs, labels, words, percent)
+    if joined is not None:
+        named = named.join(joined, "class_id", "left").select("print", F.coalesce("joined_id", "class_id").alias("class_id"))
     component = F.coalesce("class_id", "doc_id")
     return sketches.drop("signature").join(named, "print", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
