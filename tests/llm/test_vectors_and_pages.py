@@ -33,6 +33,16 @@ def test_articles_without_their_surroundings(spark):
     assert got == {i: f"Title {i} & more\n\nFirst text {i} goes on\n\nSame everywhere.\n\na b" for i in range(6)} | {7: "", 8: "", 9: "just text <"}
 
 
+def test_articles_keep_what_stands_outside_their_body_container(spark):
+    page = (
+        '<html><body><nav>Home</nav><article><h1>Title {0}</h1><p>Lead {0}</p><div class="body"><p>{1}</p><p>End {0}</p></div></article>'
+        "<footer>Us {0}</footer></body></html>"
+    )
+    rows = [(i, f"https://site.example/{i}", page.format(i, f"long text {i} " * 30)) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join([f"Title {i}", f"Lead {i}", (f"long text {i} " * 30).strip(), f"End {i}"]) for i in range(6)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in STAGES[:-1]:

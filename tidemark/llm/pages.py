@@ -2,7 +2,7 @@
 
 Pages of one host share a template. A few pages of each host are aligned by simple tree matching:
 aligned nodes with equal text are template, and what varies fills its slots. The innermost container
-that holds most of the varying text is the host's content slot. On every page of the host, the text in
+that holds all of the varying text is the host's content slot. On every page of the host, the text in
 that slot is taken, apart from parts that never belong to an article, such as menus or adverts.
 Everything else in the slot stays, also what other pages repeat.
 """
@@ -23,8 +23,6 @@ from tidemark.llm.batches import text_slices, texts_of
 
 #: Pages of a host that are aligned.
 SAMPLE_PAGES = 4
-#: Share of the varying text that the content slot holds.
-SLOT_SHARE = 0.7
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
@@ -133,7 +131,7 @@ def align(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
 
 
 def content_slot(trees: list[list]) -> list[str]:
-    """The path of the innermost container with at least SLOT_SHARE of the text that varies."""
+    """The path of the innermost container with all of the text that varies."""
     first, constant = trees[0], {}
     for other in trees[1:]:
         stack = [align(first, other)[1]]
@@ -149,9 +147,9 @@ def content_slot(trees: list[list]) -> list[str]:
         own = 0 if len(trees) > 1 and constant.get(id(node)) == len(trees) - 1 else sum(n for _, n in node[1])
         return own + sum(map(varying, node[2]))
 
-    node, path, least = first, [], SLOT_SHARE * varying(first)
+    node, path, whole = first, [], varying(first)
     while True:
-        inner = [x for x in node[2] if x[0].split(".")[0] in CONTAINERS | {"html"} and varying(x) >= max(least, 1)]
+        inner = [x for x in node[2] if x[0].split(".")[0] in CONTAINERS | {"html"} and varying(x) >= max(whole, 1)]
         if not inner:
             return path
         node = inner[0]
