@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from tidemark.llm.pages import extract_articles
+from tidemark.llm.pages import article_text, extract_articles
 from tidemark.llm.vector_search import top_products
 
 
@@ -43,6 +43,14 @@ def test_articles_keep_what_stands_outside_their_body_container(spark):
     assert got == {i: "\n\n".join([f"Title {i}", f"Lead {i}", (f"long text {i} " * 30).strip(), f"End {i}"]) for i in range(6)}
 
 
+def test_names_of_pages_articles_and_headings_are_no_noise():
+    page = (
+        '<html class="no-ads"><body class="has-sidebar"><div class="sidebar">Side</div><main id="menu-main"><article class="post no-comments">'
+        '<h2 id="related-work">Related work</h2><p>Text</p><div class="comments">Nice</div></article></main></body></html>'
+    )
+    assert article_text(page, []) == "Related work\n\nText"
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in STAGES[:-1]:

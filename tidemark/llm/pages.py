@@ -46,6 +46,8 @@ NOISE_NAMES = set(
     "masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements whose names tell about the page or the article, such as "has-sidebar" or "no-comments", not about what they are.
+NEVER_NOISE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+")
 
 
@@ -92,7 +94,8 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         names = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in ATTRIBUTE.findall(rest)}
         # A header belongs to an article only inside it.
         outside = tag == "header" and not any(t in ("article", "main") for t, _, _ in path)
-        noise = outside or tag in NOISE_TAGS or any(w in NOISE_NAMES for v in names.values() for w in WORDS.findall(v))
+        named = tag not in NEVER_NOISE and any(w in NOISE_NAMES for v in names.values() for w in WORDS.findall(v))
+        noise = outside or tag in NOISE_TAGS or named
         path.append((tag, f"{tag}.{names.get('class', '')}", noise or (bool(path) and path[-1][2])))
     yield from flush()
 
