@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,3 +62,26 @@ class RunHasher:
         steps = np.full(n, base, np.uint64)
         steps[0] = 1
         return np.cumprod(steps)
+
+
+@lru_cache(1)
+def run_hasher() -> RunHasher:
+    """One hasher for all operators of a worker, since its tables take tens of megabytes."""
+    return RunHasher()
+
+
+def characters(texts: list[str]) -> np.ndarray:
+    """Code points of all texts, each text followed by a blank, with A-Z in lower case."""
+    chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    return np.where((chars >= 65) & (chars <= 90), chars + 32, chars)
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
+def text_numbers(texts: list[str], places: np.ndarray) -> np.ndarray:
+    """Number of the text that each place among the `characters` is in."""
+    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), places, side="right")
