@@ -29,14 +29,17 @@ def usable_id(text: Column) -> Column:
 
 
 def without_positions(value: Column, positions: Column) -> Column:
-    """The payload without some of its profiles; everything else in it stays."""
-    text = M.decode_payload(value)
-    kept = lambda kind: F.filter(F.from_json(text, f"results array<{kind}>")["results"], lambda _, i: ~F.array_contains(positions, i))
-    others = F.map_filter(F.from_json(text, "map<string, variant>"), lambda name, _: name != "results")
-    whole = F.to_json(F.map_concat(others, F.create_map(F.lit("results"), F.to_variant_object(kept("variant")))))
-    # An object that names a member twice can't be rebuilt whole; then only its profiles are kept.
-    profiles = F.concat(F.lit('{"results":['), F.array_join(kept("string"), ",", "null"), F.lit("]}"))
-    return F.encode(F.when(F.try_parse_json(text).isNotNull(), whole).otherwise(profiles), "UTF-8")
+    """The payload without some of its profiles. The others keep their values, digits included, and so does the rest
+    of the envelope. Of members that an envelope names twice, the last stays."""
+    marked = M.mark_kinds(M.decode_payload(value))
+    kept = F.filter(F.from_json(marked, "results array<string>")["results"], lambda _, i: ~F.array_contains(positions, i))
+    profiles = F.concat(F.lit("["), F.array_join(kept, ",", "null"), F.lit("]"))
+    members = F.map_concat(F.map_filter(F.from_json(marked, "map<string,string>"), lambda name, _: name != "results"), F.create_map(F.lit("results"), profiles))
+    # A member that is a text has lost its quotes, but not its mark.
+    quoted = lambda x: F.when(x.rlike(r"[\x01\x02]\z"), F.regexp_extract(F.to_json(F.array(x)), r"(?s)^\[(.*)\]\z", 1)).otherwise(F.coalesce(x, F.lit("null")))
+    name = lambda x: F.regexp_extract(F.to_json(F.array(x)), r"(?s)^\[(.*)\]\z", 1)
+    written = F.transform(F.map_entries(members), lambda e: F.concat(name(e["key"]), F.lit(":"), quoted(e["value"])))
+    return F.encode(M.unmark_kinds(F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))), "UTF-8")
 
 
 def erase_people(spark: SparkSession, base: str, domain: str = WITHDRAWN_DOMAIN, out: str | None = None) -> DataFrame:

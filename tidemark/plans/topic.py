@@ -338,10 +338,14 @@ def approx_distinct_profiles_daily(spark: SparkSession, base: str, rsd: float =
 def unknown_envelope_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys of envelopes and profile objects that the declared schema does not know."""
     text = M.decode_payload(F.col("value"))
-    whole = M.parse_complete(text, "struct<results:array<string>>")
+    whole = M.parse_complete(text, "results:array<string>")
+    # A text in `results` can look like an object; its first character tells once texts are marked.
+    looks_like_text = text.rlike(r'[\[,]\s*+"\s*+\{')
+    elements = F.when(looks_like_text, M.parse_complete(M.mark_kinds(text), "results:array<string>")["results"]).otherwise(whole["results"])
     known = F.array(*[F.lit(k) for k in schemas.PROFILE_KEYS])
     env_keys = F.when(whole.isNotNull(), F.array_distinct(F.json_object_keys(text)))
-    prof_keys = F.transform(whole["results"], lambda e: F.array_except(F.array_distinct(F.json_object_keys(e)), known))
+    objects = F.filter(elements, lambda e: ~e.endswith("\x01"))
+    prof_keys = F.transform(objects, lambda e: F.array_except(F.array_distinct(F.json_object_keys(e)), known))
     recs = M.unique(landed(spark, base).select(
         "partition", "offset",
         F.array_remove(env_keys, "results").alias("env"),

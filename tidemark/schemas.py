@@ -72,18 +72,19 @@ PROFILE_SCHEMA = _struct(
 PROFILE_KEYS = [f.name for f in PROFILE_SCHEMA.fields]
 
 
-def _leaves(st: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
-    out: list[tuple[str, ...]] = []
+def _leaves(st: T.StructType, prefix: tuple[str, ...] = ()) -> dict[tuple[str, ...], T.DataType]:
+    out: dict[tuple[str, ...], T.DataType] = {}
     for f in st.fields:
         if isinstance(f.dataType, T.StructType):
-            out.extend(_leaves(f.dataType, prefix + (f.name,)))
+            out |= _leaves(f.dataType, prefix + (f.name,))
         else:
-            out.append(prefix + (f.name,))
+            out[prefix + (f.name,)] = f.dataType
     return out
 
 
-# All 34 leaf paths in schema order, e.g. ("location", "street", "number").
-LEAF_PATHS = _leaves(PROFILE_SCHEMA)
+# Type of each of the 34 leaves by its path, in schema order, e.g. ("location", "street", "number").
+LEAF_TYPES = _leaves(PROFILE_SCHEMA)
+LEAF_PATHS = list(LEAF_TYPES)
 # Flat column name of each leaf: its path joined with "_".
 LEAF_COLUMNS = ["_".join(p) for p in LEAF_PATHS]
 
@@ -119,6 +120,19 @@ def envelope_schema(paths: list[str] | None = None) -> T.StructType:
     return _struct(("results", T.ArrayType(pruned_profile_schema(paths), True)))
 
 
+def envelope_fields(paths: list[str] | None = None, text: bool = False) -> str:
+    """The envelope's fields as the parser takes them, with text for every leaf if asked."""
+    schema = envelope_schema(paths)
+    return (all_text(schema) if text else schema).simpleString().removeprefix("struct<").removesuffix(">")
+
+
+def all_text(kind: T.DataType) -> T.DataType:
+    """The same structure with text in place of every plain type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, all_text(f.dataType), True) for f in kind.fields])
+    return T.ArrayType(all_text(kind.elementType), True) if isinstance(kind, T.ArrayType) else S
+
+
 # Keyed profile table: profile_id is the key, age an int, every other column text.
 PROFILE_COLUMNS = [
     "profile_id", "title", "gender", "birthday", "city", "country", "state", "full_name",
