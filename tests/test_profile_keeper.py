@@ -9,7 +9,7 @@ from tests.test_profile_table import candidates
 from tidemark import schemas
 from tidemark.plans import profile_table as PT
 from tidemark.plans import streams
-from tidemark.sources import numbered
+from tidemark.sources import catalog
 from tidemark.streaming import jobs, profile_keeper
 from tidemark.streaming.source import await_all, topic_stream
 
@@ -64,20 +64,34 @@ def profile(spark, name, hour, offset):
 def test_a_late_older_row_does_not_win(spark):
     folder = tempfile.mkdtemp(prefix="keeper-")
     profile_keeper.create(profile(spark, "stored", 0, 0), folder)
+    updates = profile_keeper.table_name(folder, "updates")
     for batch, (name, hour) in enumerate([("new", 9), ("late", 3)]):
-        for part in ("records", "log"):
-            numbered.write_once(profile(spark, name, hour, batch), f"{folder}/{part}", batch)
+        catalog.overwrite_partition(profile(spark, name, hour, batch), updates, "batch", batch)
         profile_keeper.compact(spark, folder)
         assert [r.full_name for r in profile_keeper.profiles(spark, folder).collect()] == ["new"]
+        assert catalog.partitions(spark, updates, "batch") == []
 
 
-def test_half_written_tables_are_passed_over(spark):
-    import os
-
+def test_a_catalog_that_forgot_its_tables_is_filled_again(spark):
+    folder = tempfile.mkdtemp(prefix="keeper-")
+    stored = profile(spark, "stored", 0, 0)
+    profile_keeper.create(stored, folder)
+    catalog.overwrite_partition(profile(spark, "new", 9, 0), profile_keeper.table_name(folder, "updates"), "batch", 0)
+    profile_keeper.compact(spark, folder)
+    for table in ("profiles", "updates", "records"):
+        spark.sql(f"DROP TABLE {profile_keeper.table_name(folder, table)}")
+    profile_keeper.create(stored, folder)
+    profile_keeper.compact(spark, folder)
+    assert [r.full_name for r in profile_keeper.profiles(spark, folder).collect()] == ["new"]
+
+
+def test_readers_keep_the_table_that_they_opened(spark):
     folder = tempfile.mkdtemp(prefix="keeper-")
     profile_keeper.create(profile(spark, "stored", 0, 0), folder)
-    os.makedirs(f"{folder}/table/5-lost")
-    assert [r.full_name for r in profile_keeper.profiles(spark, folder).collect()] == ["stored"]
+    opened = profile_keeper.profiles(spark, folder)
+    catalog.overwrite_partition(profile(spark, "new", 9, 0), profile_keeper.table_name(folder, "updates"), "batch", 0)
+    profile_keeper.compact(spark, folder)
+    assert [r.full_name for r in opened.collect()] == ["stored"]
 
 
 def test_a_failing_sink_ends_the_continuous_job(spark, sf001):

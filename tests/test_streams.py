@@ -63,13 +63,15 @@ def test_live_dashboard_equals_batch_reports(spark, odd):
     folder = split_topic(f"{odd}/profile_messages.parquet", 3)
     work = tempfile.mkdtemp(prefix="stream-")
     src = topic_stream(spark, folder, max_files_per_trigger=1)
-    await_all([stateful.live_dashboard(src, f"{work}/state", f"{work}/ck", AS_OF)])
+    await_all(stateful.live_dashboard(src, f"{work}/state", f"{work}/ck", AS_OF))
     live = stateful.latest_reports(spark, f"{work}/state")
     from tidemark.operators import reports
 
     want = reports.dashboard_reports(batch_analytics(spark, odd))
     assert multiset(live.select(*want.columns)) == multiset(want)
-    assert spark.read.parquet(f"{work}/state/reports").select("v").distinct().count() >= 3
+    # The reports after a batch are those of all rows so far: counts only grow.
+    totals = spark.read.parquet(f"{work}/state/counted").where("report = 'gender_share'").groupBy("batch_id").agg(F.sum("n").alias("n")).orderBy("batch_id").collect()
+    assert len(totals) >= 3 and [r.n for r in totals] == sorted(r.n for r in totals)
 
 
 def test_windowed_counts_equal_batch(spark, odd):

@@ -28,6 +28,8 @@ from tidemark import schemas
 
 RECORD_KEY = ["partition", "offset"]
 PROFILE_KEY = ["partition", "offset", "position"]
+# A landing is replayed within this time of processing, so that long a stream remembers a record's key.
+COPIES_WITHIN = "7 days"
 
 
 def decode_payload(value: Column) -> Column:

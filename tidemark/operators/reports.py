@@ -122,8 +122,8 @@ def earliest_of(rows: DataFrame, k: int = 5) -> DataFrame:
     return rows.select("username", "registered_at").orderBy(*order).limit(k)
 
 
-def dashboard_from_parts(counts: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The four reports from `report_counts` output and earliest-registration candidates."""
+def counted_reports(counts: DataFrame) -> DataFrame:
+    """The three counted reports from `report_counts` output, which is read several times."""
     def top(report: str, k: int | None) -> DataFrame:
         c = counts.where(F.col("report") == report).select(F.col("value"), F.col("n"))
         if k is not None:
@@ -139,20 +139,22 @@ def dashboard_from_parts(counts: DataFrame, earliest: DataFrame) -> DataFrame:
     doms = with_share(top("top_domains", 3))
     ctry = top("top_countries", 5).withColumn("share", F.lit(None).cast("double"))
     gend = with_share(top("gender_share", None))
-    counted = (
+    return (
         doms.unionByName(ctry).unionByName(gend)
         .withColumn("registered_at", F.lit(None).cast("timestamp"))
         .select("report", "rank", "value", F.col("n").cast("long").alias("n"), "share", "registered_at")
     )
+
+
+def earliest_report(earliest: DataFrame, k: int = 5) -> DataFrame:
+    """The report of the k earliest registrations, from the candidates of disjoint inputs."""
     order = [F.col("registered_at").asc_nulls_last(), F.col("username").asc_nulls_last()]
-    early = earliest.orderBy(*order).limit(5)
-    early = early.select(
+    return earliest_of(earliest, k).select(
         F.lit("earliest_registrations").alias("report"),
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("username").alias("value"), F.lit(None).cast("long").alias("n"),
         F.lit(None).cast("double").alias("share"), "registered_at",
     )
-    return counted.unionByName(early)
 
 
 def dashboard_reports(df: DataFrame) -> DataFrame:
@@ -164,4 +166,4 @@ def dashboard_reports(df: DataFrame) -> DataFrame:
     # The counts hold one row per distinct value; materialise them once so that the three
     # counted reports and their totals read the small table instead of rescanning the input.
     counts = kept(report_counts(df))
-    return dashboard_from_parts(counts, earliest_candidates(df, 5))
+    return counted_reports(counts).unionByName(earliest_report(earliest_candidates(df)))

@@ -7,8 +7,6 @@ and reads back what the sinks wrote.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans import offsets as O
 from tidemark.plans import profile_table as PT
 from tidemark.session import new_work_dir
-from tidemark.sources.catalog import point_table
 from tidemark.sources.tables import table_path
 from tidemark.streaming import jobs, profile_keeper, stateful
 from tidemark.streaming.source import await_all, topic_stream
@@ -58,14 +55,11 @@ def profile_table_ingest(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, fo
     """Stream the topic into the keyed profile table over the stored table.
 
     The table is created from the stored rows when absent. Called again with the same `folder`, the job
-    takes in only what is new on the topic. The latest complete table is registered in the catalog.
+    takes in only what is new on the topic. The table stands in the catalog (see `streaming.profile_keeper`).
     """
     folder = folder or new_work_dir(spark, "profile_table_ingest")
     _take_in(spark, base, [TOPIC], folder, as_of)
-    current = profile_keeper.profiles(spark, folder)
-    namespace = "profiles_" + hashlib.sha1(folder.encode()).hexdigest()[:10]
-    point_table(spark, namespace, "profile_table", current.schema, profile_keeper.latest(spark, folder)[1])
-    return current.select(*schemas.PROFILE_COLUMNS)
+    return profile_keeper.profiles(spark, folder).select(*schemas.PROFILE_COLUMNS)
 
 
 def _take_in(spark: SparkSession, base: str, topics: list[str], folder: str, as_of) -> profile_keeper.Change:
@@ -182,9 +176,8 @@ def new_vs_updated_profiles_stream(spark: SparkSession, base: str) -> DataFrame:
 def live_dashboard_stream(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The four dashboard reports, refreshed after every micro-batch; the final state."""
     work = new_work_dir(spark, "live_dashboard")
-    q = stateful.live_dashboard(_topic(spark, base), f"{work}/state", f"{work}/checkpoint", as_of)
-    await_all([q])
-    return stateful.latest_reports(spark, f"{work}/state")
+    await_all(stateful.live_dashboard(_topic(spark, base), f"{work}/reports", f"{work}/checkpoint", as_of))
+    return stateful.latest_reports(spark, f"{work}/reports")
 
 
 def stream_fan_out(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -5,9 +5,9 @@ output folders and a checkpoint folder, and runs with
 `trigger(availableNow=True)` when `bounded` (process what is there, then stop) or with the
 default micro-batch trigger otherwise. Landed topics may hold replayed copies of a record;
 `dedupe_records` drops them with a keyed streaming deduplication on (partition, offset):
-`True` keeps one small key per record as state, a duration such as "1 day" bounds that
-state by processing time, and `False` turns it off, as suits a Kafka source, which never
-repeats a (partition, offset).
+a duration such as "1 day" remembers a key that long in processing time, which bounds the state
+(COPIES_WITHIN by default); `True` remembers every key for good; and `False` turns it off, as suits a
+Kafka source, which never repeats a (partition, offset).
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def analytics_rows(
 
 def analytics_ingest(
     records: DataFrame, table: str | None, checkpoint: str, as_of=None, bounded: bool | str = True,
-    dedupe_records: bool | str = True, fmt: str = "parquet", options: dict[str, str] | None = None,
+    dedupe_records: bool | str = M.COPIES_WITHIN, fmt: str = "parquet", options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append every profile of the topic to the analytics table.
 
@@ -81,7 +81,7 @@ def analytics_ingest(
 
 def ingest_with_quarantine(
     records: DataFrame, table: str, quarantine: str, checkpoint: str, as_of=None,
-    bounded: bool = True, dedupe_records: bool | str = True,
+    bounded: bool = True, dedupe_records: bool | str = M.COPIES_WITHIN,
 ) -> StreamingQuery:
     """Split every micro-batch: records that yield no profile go to the quarantine table
     with their reason, the profiles of the others flow on into the analytics table.
@@ -119,7 +119,7 @@ def keyed_profiles(
 
 def console_preview(
     records: DataFrame, capture: str | None, checkpoint: str, as_of=None, bounded: bool = True,
-    num_rows: int = 20, dedupe_records: bool | str = True,
+    num_rows: int = 20, dedupe_records: bool | str = M.COPIES_WITHIN,
 ) -> StreamingQuery:
     """Print each micro-batch of pseudonymised adult profiles, keyless ones included.
 
@@ -145,7 +145,7 @@ def console_preview(
 
 def json_batch_export(
     records: DataFrame, root: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool | str = True,
+    dedupe_records: bool | str = M.COPIES_WITHIN,
 ) -> StreamingQuery:
     """Write each micro-batch's analytics rows as JSON lines into `root/<batch_id>/`.
 
@@ -168,7 +168,7 @@ def read_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_analytics(
     records: DataFrame, resume_points: DataFrame, table: str, checkpoint: str, as_of=None,
-    bounded: bool = True, dedupe_records: bool | str = True,
+    bounded: bool = True, dedupe_records: bool | str = M.COPIES_WITHIN,
 ) -> StreamingQuery:
     """Analytics rows of records at or after each partition's resume offset.
 

@@ -1,6 +1,6 @@
 """Stateful streaming jobs: windowed counts, first sightings, hot keys, live reports.
 
-Aggregates run in Spark's state store in update mode; each micro-batch's changed rows are
+Except for the live reports, aggregates run in Spark's state store in update mode; each micro-batch's changed rows are
 written to `<out>/batch_id=<id>` (replaced on replay), and the current result is the latest
 value per key over those batches. Counts only grow, so the latest value is the maximum.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import reports
+from tidemark.operators.messages import COPIES_WITHIN, profile_count
 from tidemark.streaming.jobs import analytics_rows, start_query, update_log, valid_profiles
 
 
@@ -29,7 +30,7 @@ def _bounded_by(records: DataFrame, lateness: str | None) -> DataFrame:
 
 def hot_key_alerts(
     records: DataFrame, out: str, checkpoint: str, threshold: int = 20, bounded: bool = True,
-    dedupe_records: bool | str = True, lateness: str | None = None,
+    dedupe_records: bool | str = COPIES_WITHIN, lateness: str | None = None,
 ) -> StreamingQuery:
     """Alert on (hour, profile id) pairs with at least `threshold` profiles, as they fill."""
     prof = valid_profiles(_bounded_by(records, lateness), dedupe_records)
@@ -46,7 +47,7 @@ def read_latest_counts(spark: SparkSession, out: str, key: list[str], schema: st
 
 def windowed_country_counts(
     records: DataFrame, out: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool | str = True, lateness: str | None = None,
+    dedupe_records: bool | str = COPIES_WITHIN, lateness: str | None = None,
 ) -> StreamingQuery:
     """Analytics rows per UTC hour of record time and country, however late they arrive
     (unless `lateness` bounds it)."""
@@ -67,8 +68,6 @@ def watermarked_hourly_counts(
     Records later than `lateness` behind the greatest record time seen are dropped, and the
     watermark lets Spark drop the state of closed hours.
     """
-    from tidemark.operators.messages import profile_count
-
     counted = records.select("partition", "offset", "timestamp", profile_count(F.col("value")).alias("n"))
     recs = counted.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
     agg = recs.groupBy(hourly_window().alias("w")).agg(
@@ -97,7 +96,7 @@ def first_sightings(
 
 def hourly_profile_totals(
     records: DataFrame, out: str, checkpoint: str, bounded: bool = True,
-    dedupe_records: bool | str = True,
+    dedupe_records: bool | str = COPIES_WITHIN,
 ) -> StreamingQuery:
     """Profiles with a valid key per UTC hour of record time."""
     prof = valid_profiles(records, dedupe_records)
@@ -128,41 +127,38 @@ def new_vs_updated(spark: SparkSession, first_out: str, totals_out: str) -> Data
 
 
 def live_dashboard(
-    records: DataFrame, state: str, checkpoint: str, as_of=None, bounded: bool = True,
-    dedupe_records: bool | str = True,
-) -> StreamingQuery:
-    """Refresh the four dashboard reports after every micro-batch.
-
-    State is kept as versioned tables under `state`: counts per (report, value), the five
-    earliest registrations so far, and the reports themselves, each written as
-    `<table>/v=<batch_id>` and replaced when the batch is replayed. A batch reads the
-    previous version, folds in its own rows and writes the next.
+    records: DataFrame, out: str, checkpoint: str, as_of=None, bounded: bool | str = True,
+    dedupe_records: bool | str = COPIES_WITHIN,
+) -> list[StreamingQuery]:
+    """Refresh the four dashboard reports after every micro-batch. Wait on both of the queries that this starts.
+
+    One counts domains, countries and genders in complete mode: Spark's state store holds a count for each value, and
+    each micro-batch writes the counted reports to `out/counted/batch_id=<id>`. The other notes the five
+    earliest registrations of each micro-batch in `out/earliest/batch_id=<id>`, of which the earliest are the report.
+    A micro-batch that is replayed replaces its folder.
     """
     rows = analytics_rows(records, as_of, once=dedupe_records)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Counts and earliest registrations both read the batch.
+    def count(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        counts = reports.report_counts(batch)
-        early = reports.earliest_candidates(batch, 5)
-        if batch_id > 0:
-            prev_c = spark.read.parquet(f"{state}/counts/v={batch_id - 1}")
-            prev_e = spark.read.parquet(f"{state}/earliest/v={batch_id - 1}")
-            counts = counts.unionByName(prev_c).groupBy("report", "value").agg(F.sum("n").alias("n"))
-            early = reports.earliest_of(early.unionByName(prev_e), 5)
-        counts.write.mode("overwrite").parquet(f"{state}/counts/v={batch_id}")
-        early.write.mode("overwrite").parquet(f"{state}/earliest/v={batch_id}")
-        batch.unpersist()
-        c = spark.read.parquet(f"{state}/counts/v={batch_id}")
-        e = spark.read.parquet(f"{state}/earliest/v={batch_id}")
-        reports.dashboard_from_parts(c, e).write.mode("overwrite").parquet(f"{state}/reports/v={batch_id}")
-
-    return start_query(rows.writeStream.foreachBatch(each), checkpoint, bounded)
-
-
-def latest_reports(spark: SparkSession, state: str) -> DataFrame:
-    """The reports written by the most recent micro-batch."""
-    df = spark.read.parquet(f"{state}/reports")
-    last = df.agg(F.max("v").alias("v"))
-    return df.join(last, "v").drop("v")
+        try:
+            reports.counted_reports(batch).write.mode("overwrite").parquet(f"{out}/counted/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        reports.earliest_candidates(batch).write.mode("overwrite").parquet(f"{out}/earliest/batch_id={batch_id}")
+
+    counts = reports.report_counts(rows).writeStream.outputMode("complete").foreachBatch(count)
+    return [
+        start_query(counts, f"{checkpoint}/counted", bounded),
+        start_query(rows.writeStream.foreachBatch(note), f"{checkpoint}/earliest", bounded),
+    ]
+
+
+def latest_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The four reports as of the most recent micro-batch."""
+    counted = spark.read.parquet(f"{out}/counted")
+    last = counted.agg(F.max("batch_id").alias("batch_id"))
+    earliest = reports.earliest_report(spark.read.parquet(f"{out}/earliest"))
+    return counted.join(last, "batch_id").drop("batch_id").unionByName(earliest)
