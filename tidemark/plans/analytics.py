@@ -25,9 +25,13 @@ def _docs(spark: SparkSession, base: str) -> DataFrame:
     return read_analytics_docs(spark, table_path(base, ANALYTICS))
 
 
-def stored_analytics_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Every stored document with the declared schema and an integer age."""
-    return _scan(spark, table_path(base, ANALYTICS))
+def stored_analytics_scan(spark: SparkSession, base: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Every stored document with the declared schema and an integer age.
+
+    With another format than Parquet, `base` is the collection's own path or table name, or None for a store that
+    `options` name.
+    """
+    return _scan(spark, table_path(base, ANALYTICS) if fmt == "parquet" else base, fmt, options)
 
 
 def domain_counts(spark: SparkSession, base: str) -> DataFrame:

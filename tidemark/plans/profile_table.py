@@ -21,7 +21,8 @@ from tidemark.operators.upsert import ORDER, latest_per_key, merge_over_store
 from tidemark.operators.versions import number_versions
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import read_analytics_docs, read_profile_store, read_topic, table_path
+from tidemark.sources.tables import read_analytics_docs, read_profile_store, read_rows, read_topic, table_path
+from tidemark.sources.topic_sink import envelope_messages, publish
 
 TOPIC = "profile_messages"
 STORE = "profile_store"
@@ -186,15 +187,17 @@ def ensure_profile_table(
     return spark.table(f"{namespace}.{table}").select(*COLS)
 
 
-def publish_profiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def publish_profiles(
+    spark: SparkSession, base: str, target: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """Publish every stored profile as one keyless JSON envelope message.
 
-    The messages are written to `target` (a fresh folder in the work area by default) and
-    returned with the row's profile_id so that they can be matched to their source rows.
+    By default the messages go to `target`, a fresh folder in the work area; `fmt` and `options` name another format, or a
+    topic (see `sources.topic_sink.publish`). Returns what was sent, with each row's profile_id so
+    that messages can be matched to their source rows.
     """
-    from tidemark.sources.topic_sink import envelope_messages
-
-    target = target or new_work_dir(spark, "published")
-    msgs = envelope_messages(store(spark, base), COLS, keep=["profile_id"])
-    msgs.write.parquet(target)
-    return spark.read.parquet(target).select("profile_id", "key", "value")
+    messages = envelope_messages(store(spark, base), COLS, keep=["profile_id"])
+    if target is None and not options:
+        target = new_work_dir(spark, "published")
+    publish(messages if target else messages.select("key", "value"), target, fmt, options)
+    return read_rows(spark, target, messages.schema, fmt) if target else messages

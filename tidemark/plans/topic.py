@@ -51,9 +51,13 @@ def _profiles(
 # ---------------------------------------------------------------- record-level jobs
 
 
-def raw_message_dump(spark: SparkSession, base: str) -> DataFrame:
-    """Every record once with its coordinates, byte length and UTF-8 text, unparsed."""
-    recs = M.unique(landed(spark, base).select(
+def raw_message_dump(spark: SparkSession, base: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Every record once with its coordinates, byte length and UTF-8 text, unparsed.
+
+    With another format than Parquet, `base` is the topic's own path, or None for a store that `options` name.
+    """
+    records = landed(spark, base) if fmt == "parquet" else read_topic(spark, base, fmt, options)
+    recs = M.unique(records.select(
         "partition", "offset", "timestamp",
         F.length("value").cast("int").alias("n_bytes"),
         M.decode_payload(F.col("value")).alias("text"),
