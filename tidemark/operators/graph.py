@@ -7,7 +7,7 @@ replaces each label by the label of that label (pointer jumping), so long chains
 in a number of rounds that grows with the logarithm of their length. Labels only decrease
 and always name an id of the same component, so the loop stops when no label changes,
 with each id labelled by the smallest id of its component. Each iteration's labels are
-checkpointed to cut lineage.
+stored to cut lineage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import work_root
+from tidemark.session import stored
 
 
 def connected_components(
@@ -26,9 +26,8 @@ def connected_components(
     nodes: (id). memberships: (id, attr) — ids sharing an attr are linked.
     Returns (id, label).
     """
-    work_root(nodes.sparkSession)
-    links = memberships.select("id", "attr").distinct().checkpoint(eager=True)
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
+    links = stored(memberships.select("id", "attr").distinct(), "links")
+    labels = stored(nodes.select("id").distinct().withColumn("label", F.col("id")), "labels")
     for _ in range(max_iterations):
         per_attr = links.join(labels, "id").groupBy("attr").agg(F.min("label").alias("m"))
         per_id = links.join(per_attr, "attr").groupBy("id").agg(F.min("m").alias("m"))
@@ -37,11 +36,8 @@ def connected_components(
         )
         # Pointer jumping: take the label's own label, so chains shrink geometrically.
         hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        new = (
-            step.join(hop, "label", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
+        jumped = step.join(hop, "label", "left").select("id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
+        new = stored(jumped, "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -70,3 +70,14 @@ def kept(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a table of their own in the shared work folder.
+
+    Suits loops better than a checkpoint: that keeps the size estimated from the whole plan behind it, which joins
+    multiply in each round until the planner drowns in it. The table's size is known from its files.
+    """
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
