@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Characters handled at once. Working arrays take some tens of bytes per character.
-MAX_CHARS = 1_500_000
+MAX_CHARS = 1_000_000
 
 
 def text_slices(
@@ -26,6 +26,8 @@ def text_slices(
             end = max(int(np.searchsorted(ends, before + max_chars, side="right")), at + 1)
             yield batch.slice(at, end - at)
             at = end
+    # The worker goes on to other tasks, which should find the memory free.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import RunHasher, gather_runs, text_slices, texts_of
+from tidemark.llm.batches import gather_runs, run_hasher, text_slices, texts_of
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # White space in Unicode's sense, which differs from str.isspace.
@@ -110,7 +110,7 @@ class TrieEncoder:
         self.lengths = {tail: sorted(sizes, reverse=True) for tail, sizes in by_tail.items()}
         self.borders: dict[tuple[int, int], bool] = {}
 
-        self.hash_runs = RunHasher()
+        self.hash_runs = run_hasher()
         self._forget()
 
     def _forget(self) -> None:

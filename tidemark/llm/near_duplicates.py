@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import RunHasher, gather_runs, text_slices, texts_of
+from tidemark.llm.batches import gather_runs, run_hasher, text_slices, texts_of
 from tidemark.operators.graph import connected_components
 from tidemark.session import new_work_dir
 
@@ -38,11 +37,8 @@ SURELY_UNLIKE = 0.53
 # Shingles in a block of documents that are compared in full; each document counts as LEAST_SHINGLES at least.
 BLOCK_SHINGLES = 1 << 20
 LEAST_SHINGLES = 512
-
-
-@lru_cache(1)
-def run_hasher() -> RunHasher:
-    return RunHasher()
+# Links that one task looks through for those that join something.
+LINKS = 1 << 20
 
 
 def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -174,8 +170,34 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def joining(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) that join the same documents: within each task, from a group's smallest id to all others.
+
+    A crowded group has many more links than members. LINKS of them meet in a task, so that few are left.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = above[up]
+                x = up
+            return x
+
+        for batch in batches:
+            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                low, high = sorted((top(a), top(b)))
+                above[high] = low
+        rows = [(top(x), x) for x in above if above[x] != x]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*rows)) or [[], []])], ["a", "b"])
+
+    return links.coalesce(links.count() // LINKS + 1).mapInArrow(run, "a long, b long")
+
+
 def linked_labels(links: DataFrame) -> DataFrame:
-    """(id, label): the smallest id that links (a, b) lead to, for every id that has one."""
+    """(id, label): the smallest id that links (a, b) lead to, for every id that has one. `links` is read twice."""
+    links = joining(links.select("a", "b"))
     members = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("attr"))
     return connected_components(members.select("id"), members)
 
@@ -267,7 +289,7 @@ def links_between(docs: DataFrame, members: DataFrame, words: int, percent: int)
     is_largest = F.col("label") == F.col("largest")
     place = F.when(is_largest, F.col("rest") + F.pmod(F.xxhash64("doc_id"), "own")).otherwise(F.pmod(F.xxhash64("doc_id"), "rest"))
     last = F.when(is_largest, F.col("rest")).otherwise(F.col("rest") + F.col("own")) - 1
-    placed = members.join(F.broadcast(regions), "region").select(
+    placed = members.join(regions, "region").select(
         "region", "doc_id", "label", place.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
     )
     return (
@@ -279,7 +301,7 @@ def links_between(docs: DataFrame, members: DataFrame, words: int, percent: int)
 
 
 def joined_labels(docs: DataFrame, classes: DataFrame, pairs: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """(class_id, joined_id): what labels become once long runs are compared in full, or None if nothing is left to compare."""
+    """(class_id, joined_id): what labels become once long runs are compared in full, or None if they stay as they are."""
     label_of = lambda side: F.coalesce(f"label_{side}", side).alias(side)
     named = pairs.where("goes_on").join(labels.toDF("a", "label_a"), "a", "left").join(labels.toDF("b", "label_b"), "b", "left")
     apart = named.select(label_of("a"), label_of("b")).where("a != b").distinct().checkpoint()
@@ -290,7 +312,8 @@ def joined_labels(docs: DataFrame, classes: DataFrame, pairs: DataFrame, labels:
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label")
     )
     members = members.join(regions, "label").checkpoint()
-    return linked_labels(links_between(docs, members, words, percent).checkpoint()).toDF("class_id", "joined_id")
+    links = links_between(docs, members, words, percent).checkpoint()
+    return None if links.isEmpty() else linked_labels(links).toDF("class_id", "joined_id")
 
 
 def near_duplicates(

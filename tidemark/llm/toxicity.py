@@ -10,7 +10,6 @@ Models are fitted on at most MAX_LABELLED labelled documents. Words are known by
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import RunHasher, text_slices, texts_of
+from tidemark.llm.batches import run_hasher, text_slices, texts_of
 from tidemark.llm.bpe import LETTER, character_classes
 
 CATEGORIES = ("quality", "toxic")
@@ -37,11 +36,6 @@ class Chain(NamedTuple):
     threshold: float
 
 
-@lru_cache(1)
-def run_hasher() -> RunHasher:
-    return RunHasher()
-
-
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of letters, A-Z in lower case, and the number of the text that each is in."""
     chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
