@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -51,6 +52,26 @@ def test_names_of_pages_articles_and_headings_are_no_noise():
     assert article_text(page, []) == "Related work\n\nText"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><form><div class=menu>Home</div><h1>Title</h1><p>Text</p><input></form></body>", "Title\n\nText"),
+    ('<div class="ad-free"><p>Text</p></div>', "Text"),
+    ('<div class="page widget-area"><article><p>Text</p></article></div><div class="widget">More</div>', "Text"),
+    ('<article><p class="share-price">10 a share</p><p class="ad">Buy</p></article>', "10 a share"),
+    ("<p title=Don't>One</p><p>It's two</p>", "One\n\nIt's two"),
+    ('<header><h1>Site</h1></header><article><p>Text</p></article><div id="comments"><article>Nice</article></div>', "Text"),
+])
+def test_wrappers_and_names_that_look_like_noise(page, text):
+    assert article_text(page, []) == text
+
+
+def test_numbered_articles_and_deep_pages(spark):
+    page = '<html><body><p>Site name</p><article class="post-{0}"><p>Text {0}</p></article></body></html>'
+    deep = "<div>" * 3000 + "Deep {0}" + "</div>" * 3000
+    rows = [(i, f"https://site.example/{i}", page.format(i)) for i in range(4)] + [(10 + i, f"https://deep.example/{i}", deep.format(i)) for i in range(3)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(4)} | {10 + i: f"Deep {i}" for i in range(3)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in STAGES[:-1]:

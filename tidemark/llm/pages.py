@@ -26,7 +26,7 @@ SAMPLE_PAGES = 4
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?][^>]*>|[^<]+|<""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|[^<]+|<""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -49,6 +49,21 @@ NOISE_NAMES = set(
 # Elements whose names tell about the page or the article, such as "has-sidebar" or "no-comments", not about what they are.
 NEVER_NOISE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+")
+# Words that turn a name round, as in "ad-free".
+NEGATIONS = set("free has no non with without".split())
+# Where an article starts. What is open there wraps it, so a form or a name around it doesn't make it noise.
+ARTICLE_TAGS = set("article main h1".split())
+# Elements are compared down to this depth; deeper ones count as part of the last.
+DEEPEST = 48
+
+
+def is_noise_name(tag: str, names: str) -> bool:
+    """Whether a class, id or role names a part that no article has. A paragraph must bear just that name."""
+    for name in names.split():
+        words = WORDS.findall(name)
+        if NOISE_NAMES.intersection(words if tag != "p" else [name]) and not NEGATIONS.intersection(words):
+            return True
+    return False
 
 
 def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
@@ -58,6 +73,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """
     path: list[tuple[str, str, bool]] = []
     text: list[str] = []
+    started = False
 
     def flush():
         words = " ".join("".join(text).split())
@@ -94,9 +110,13 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         names = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in ATTRIBUTE.findall(rest)}
         # A header belongs to an article only inside it.
         outside = tag == "header" and not any(t in ("article", "main") for t, _, _ in path)
-        named = tag not in NEVER_NOISE and any(w in NOISE_NAMES for v in names.values() for w in WORDS.findall(v))
+        named = tag not in NEVER_NOISE and any(is_noise_name(tag, v) for v in names.values())
         noise = outside or tag in NOISE_TAGS or named
-        path.append((tag, f"{tag}.{names.get('class', '')}", noise or (bool(path) and path[-1][2])))
+        if tag in ARTICLE_TAGS and not started and not any(t in NOISE_TAGS - {"form"} or t == "header" for t, _, _ in path):
+            started, path = True, [(t, n, False) for t, n, _ in path]
+        # Numbers tell one article's element from the next one's.
+        kind = re.sub(r"\d+", "0", names.get("class", ""))
+        path.append((tag, f"{tag}.{kind}", noise or (bool(path) and path[-1][2])))
     yield from flush()
 
 
@@ -107,7 +127,7 @@ def tree_of(page: str) -> list:
         node = root
         if noise:
             continue
-        for name in path:
+        for name in path[:DEEPEST]:
             if not node[2] or node[2][-1][0] != name or name.split(".")[0] not in CONTAINERS | {"html"}:
                 node[2].append([name, [], []])
             node = node[2][-1]
