@@ -4,7 +4,8 @@ The categories are predicted one after another. Each model sees the words of a d
 probabilities of the categories before it. While training, these come from models that haven't seen
 the document (out-of-fold predictions), so that later models don't trust them too much.
 
-Models are fitted on at most MAX_LABELLED labelled documents. Words are known by their hashes.
+Models are fitted on at most MAX_LABELLED labelled documents, half of them of the last category where there are enough, and see
+all of their words. Each word has one of WORD_PLACES weights by its hash.
 """
 
 from __future__ import annotations
@@ -22,15 +23,20 @@ from tidemark.llm.bpe import LETTER, character_classes
 
 CATEGORIES = ("quality", "toxic")
 MAX_LABELLED = 10_000
-MAX_WORDS = 400
-# A word is used if it occurs in so many labelled documents.
-LEAST_DOCUMENTS = 3
+WORD_PLACES = 1 << 18
 FOLDS = 5
 
 
+class Words(NamedTuple):
+    """Which words occur in which texts: one pair of numbers for each."""
+
+    text: np.ndarray
+    word: np.ndarray
+    texts: int
+
+
 class Chain(NamedTuple):
-    words: np.ndarray
-    #: For each category: a weight for each word and each category before it, and the constant.
+    #: For each category: a weight for each word, then one for each category before it, and the constant.
     weights: list[np.ndarray]
     #: Probability from which a document belongs to the last category.
     threshold: float
@@ -46,57 +52,88 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.searchsorted(ends, edges[::2], side="right")
 
 
-def word_matrix(texts: list[str], words: np.ndarray) -> np.ndarray:
-    """Which of some sorted words occur in each text, as zeros and ones."""
-    found = np.zeros((len(texts), len(words)), np.float32)
-    if len(words) and texts:
-        hashes, text = word_hashes(texts)
-        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        known = words[at] == hashes
-        found[text[known], at[known]] = 1
-    return found
+def words_of(texts: list[str]) -> Words:
+    """The distinct words of each text, in order of the texts."""
+    if not texts:
+        return Words(np.zeros(0, np.int64), np.zeros(0, np.int64), 0)
+    hashes, text = word_hashes(texts)
+    pairs = np.unique(text * WORD_PLACES + (hashes.view(np.uint64) >> np.uint64(46)).astype(np.int64))
+    return Words(pairs // WORD_PLACES, pairs % WORD_PLACES, len(texts))
+
 
+def some_texts(words: Words, chosen: np.ndarray) -> Words:
+    """The words of the chosen texts, which are numbered anew."""
+    inside = chosen[words.text]
+    return Words((np.cumsum(chosen) - 1)[words.text[inside]], words.word[inside], int(chosen.sum()))
 
-def probabilities(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
+def probabilities(words: Words, before: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """before: the probabilities of the categories before, and a column of ones."""
+    sums = np.bincount(words.text, weights[words.word], words.texts) + before @ weights[WORD_PLACES:]
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:
-    """Logistic regression by accelerated gradient steps."""
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
-    weights = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 4 / max(float((x**2).sum(axis=1).mean()), 1.0)
+
+def fit(words: Words, before: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float = 1e-2, steps: int = 100) -> np.ndarray:
+    """Logistic regression by accelerated gradient steps. `share` is how much each text counts, 1 on average.
+
+    The more a word tells, the more easily it gets its weight. So many words that mean nothing don't outweigh a few that do.
+    """
+    used, word = np.unique(words.word, return_inverse=True)
+    # How far a word's share of positive texts is from what chance would give, in standard errors.
+    texts, positive, usual = np.bincount(word, minlength=len(used)), np.bincount(word, (share * y)[words.text], len(used)), (share * y).mean()
+    telling = np.abs(positive - texts * usual) / np.sqrt(texts * max(usual * (1 - usual), 1e-6))
+    scale = np.append(telling, np.ones(before.shape[1]))
+    shrinks = np.append(np.full(len(scale) - 1, penalty), 0)
+
+    def sums(w: np.ndarray) -> np.ndarray:
+        w = w * scale
+        return np.bincount(words.text, w[word], words.texts) + before @ w[len(used) :]
+
+    def slopes(x: np.ndarray) -> np.ndarray:
+        x = x * share / len(y)
+        return np.append(np.bincount(word, x[words.text], len(used)), before.T @ x) * scale
+
+    # The steepest direction limits the length of a step.
+    steepest, size = np.ones(len(scale)), 1.0
+    for _ in range(10):
+        steepest = slopes(sums(steepest))
+        size = max(float(np.linalg.norm(steepest)), 1e-9)
+        steepest /= size
+    rate = 1 / (0.3 * size + penalty)
+    weights = ahead = np.zeros(len(scale))
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(x) + penalty * np.append(ahead[:-1], 0)
-        new = (ahead - rate * slope).astype(np.float32)
+        new = ahead - rate * (slopes(1 / (1 + np.exp(-np.clip(sums(ahead), -30, 30))) - y) + shrinks * ahead)
         ahead, weights = new + step / (step + 3) * (new - weights), new
-    return weights
+    placed = np.zeros(WORD_PLACES + before.shape[1], np.float32)
+    placed[used], placed[WORD_PLACES:] = (weights * scale)[: len(used)], weights[len(used) :]
+    return placed
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, words: np.ndarray) -> Chain:
+def fit_chain(words: Words, labels: np.ndarray, share: np.ndarray) -> Chain:
     """Fit one model for each column of `labels`, in order."""
-    fold = np.arange(len(x)) % FOLDS
-    weights, unseen = [], np.zeros(len(x))
+    fold = np.arange(words.texts) % FOLDS
+    before, weights = np.ones((words.texts, 1)), []
     for y in labels.T:
-        unseen = np.zeros(len(x), np.float32)
+        unseen = np.zeros(words.texts)
         for k in range(FOLDS):
-            if (fold == k).any() and (fold != k).any():
-                unseen[fold == k] = probabilities(x[fold == k], fit(x[fold != k], y[fold != k]))
-        weights.append(fit(x, y))
-        x = np.column_stack([x, unseen])
-    # The best balance of found and false cases among predictions for unseen documents.
+            out, rest = fold == k, fold != k
+            if out.any() and rest.any():
+                unseen[out] = probabilities(some_texts(words, out), before[out], fit(some_texts(words, rest), before[rest], y[rest], share[rest]))
+        weights.append(fit(words, before, y, share))
+        before = np.column_stack([unseen, before])
+    # The best balance of found and false cases among predictions for unseen documents. A false one weighs more.
     steps = np.linspace(0.1, 0.9, 33)
-    f1 = [2 * (y * (unseen >= t)).sum() / max(y.sum() + (unseen >= t).sum(), 1) for t in steps]
-    good = steps[np.isclose(f1, max(f1))]
-    return Chain(words, weights, float(good[len(good) // 2]))
+    balance = [(share * y * (unseen >= t)).sum() / max((share * (0.25 * y + (unseen >= t))).sum(), 1e-9) for t in steps]
+    good = steps[np.isclose(balance, max(balance))]
+    return Chain(weights, float(good[len(good) // 2]))
 
 
 def chain_scores(chain: Chain, texts: list[str]) -> list[np.ndarray]:
     """Each category's probability for every text."""
-    x, scores = word_matrix(texts, chain.words), []
+    words, before, scores = words_of(texts), np.ones((len(texts), 1)), []
     for weights in chain.weights:
-        scores.append(probabilities(x, weights))
-        x = np.column_stack([x, scores[-1]])
+        scores.append(probabilities(words, before, weights))
+        before = np.column_stack([scores[-1], before])
     return scores
 
 
@@ -106,41 +143,34 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGO
     docs: (doc_id, text). labels: doc_id and one 0/1 column for each category; rows with nulls are left out.
     """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            hashes, text = word_hashes(texts_of(batch))
-            distinct = np.unique(np.column_stack([text, hashes]), axis=0) if len(text) else np.zeros((0, 2), np.int64)
-            bounds = np.searchsorted(distinct[:, 0], np.arange(batch.num_rows + 1))
-            words = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(distinct[:, 1], pa.int64()))
+            found = words_of(texts_of(batch))
+            bounds = np.searchsorted(found.text, np.arange(batch.num_rows + 1))
+            words = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.word, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", *categories)), words], ["doc_id", *categories, "words"])
 
-    chosen = (
+    known = (
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c).cast("double").alias(c) for c in categories])
         .dropna()
         .dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_LABELLED)
     )
-    schema = ", ".join(["doc_id long", *[f"{c} double" for c in categories], "words array<long>"])
-    labelled = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", *categories, "text").mapInArrow(hashed, schema).checkpoint()
-    totals = labelled.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
-    if not totals["n"] or not totals[categories[-1]]:
+    order, last = [F.xxhash64("doc_id"), F.col("doc_id")], F.col(categories[-1]) > 0
+    halves = [known.where(side).orderBy(*order).limit(MAX_LABELLED // 2) for side in (last, ~last)]
+    schema = ", ".join(["doc_id long", *[f"{c} double" for c in categories], "words array<int>"])
+    labelled = docs.join(F.broadcast(halves[0].union(halves[1])), "doc_id").select("doc_id", *categories, "text").mapInArrow(placed, schema)
+    rows = labelled.orderBy(*order).toArrow()  # MAX_LABELLED documents at most
+    y = np.column_stack([rows.column(c).to_numpy() for c in categories])
+    positive = y[:, -1] > 0
+    if not positive.any():
         return None
-    counts = labelled.select(F.explode("words").alias("word"), *categories).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]
-    )
-    # How far a word's share of positive documents is from what chance would give, in standard errors.
-    shares = {c: totals[c] / totals["n"] for c in categories}
-    gap = lambda c, p: F.abs(F.col(c) - F.col("n") * p) / F.sqrt(F.col("n") * max(p * (1 - p), 1e-6))
-    top = counts.where(F.col("n") >= LEAST_DOCUMENTS)
-    per_category = MAX_WORDS // len(categories)
-    words = np.unique([r["word"] for c, p in shares.items() for r in top.orderBy(F.desc(gap(c, p)), "word").limit(per_category).collect()]).astype(np.int64)
-    known = F.array_intersect("words", F.array(*[F.lit(int(w)) for w in words]).cast("array<long>"))
-    rows = labelled.select("doc_id", *categories, known.alias("known")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    x = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, np.searchsorted(words, row["known"])] = 1
-    return fit_chain(x, np.array([[row[c] for c in categories] for row in rows], np.float32), words)
+    # Each half counts as much as it weighs among all labels.
+    counts = known.agg(F.count_if(last).alias("positive"), F.count_if(~last).alias("other")).first()
+    share = np.where(positive, counts["positive"] / positive.sum(), counts["other"] / max((~positive).sum(), 1))
+    words = rows.column("words").combine_chunks()
+    sizes = words.value_lengths().to_numpy()
+    found = Words(np.repeat(np.arange(len(rows)), sizes), words.flatten().to_numpy().astype(np.int64), len(rows))
+    return fit_chain(found, y, share / share.mean())
 
 
 def score_toxicity(
