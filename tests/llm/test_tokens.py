@@ -2,12 +2,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.attention import WINDOW, fit, initial_weights
 from tidemark.llm.bpe import encode_documents, tokenizer_file
-from tidemark.llm.language_model import FREQUENT, Model, is_held_out, score_documents, subword_scores
+from tidemark.llm.language_model import FREQUENT, OUTSIDE, Model, gather, is_held_out, normal_text, score_documents, subword_encoder, subword_scores
 from tidemark.llm.packing import END_ID, hilbert_keys, pack_documents
 
 
@@ -68,6 +69,20 @@ def test_attention_beats_word_counts_on_held_out_documents(spark, sf01):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_training_windows_foretell_every_subword_of_all_training_documents(docs, texts):
+    bpe = subword_encoder(tokenizer_file())
+    want = Counter()
+    for text in (t for i, t in texts if not is_held_out(i)):
+        tokens = [bpe.end, *bpe.encode([normal_text(text)])[0].tolist(), bpe.end]
+        want.update(zip(tokens, tokens[1:]))
+    facts = gather((pa.scalar(0),), docs.select("doc_id", "text").toArrow(), tokenizer_file())
+    got = Counter()
+    for ids in facts["ids"].drop_null().to_pylist():
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(ids, "<u2"), WINDOW + 1)[::WINDOW]
+        got.update((a, b) for w in windows.tolist() for a, b in zip(w, w[1:]) if OUTSIDE not in (a, b))
+    assert got == want
+
+
 def test_the_model_foretells_what_it_has_learnt():
     # A cycle of twelve classes, each its own subword, in one long text.
     cycle = np.tile(np.arange(1, 13), 200)

@@ -15,7 +15,7 @@ WINDOW = 16
 STRIDE = WINDOW // 2
 WIDTH = 16
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-BATCH = 256
+BATCH = 128
 
 
 def initial_weights(classes: int) -> dict[str, np.ndarray]:
@@ -24,11 +24,6 @@ def initial_weights(classes: int) -> dict[str, np.ndarray]:
     return {n: (random.normal(size=s) * (0 if n == "bias" else 0.25)).astype(np.float32) for n, s in shapes.items()}
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
-
-
 def log_probabilities(
     w: dict[str, np.ndarray], seen: np.ndarray, following: np.ndarray, group: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -62,43 +57,68 @@ def scratch(rows: int, columns: int) -> np.ndarray:
     return np.empty((rows, columns), np.float32)
 
 
-def gradients(w: dict[str, np.ndarray], seen: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
-    """Slopes of the mean loss over all places of some windows; both arrays are (windows, WINDOW)."""
-    n, scale = seen.size, 1 / np.sqrt(np.float32(WIDTH))
-    flat = lambda x: x.reshape(-1, x.shape[-1])
-    h = w["embed"][seen] + w["place"]
-    q, k, v = h @ w["query"], h @ w["key"], h @ w["value"]
-    attention = softmax(q @ k.transpose(0, 2, 1) * scale + HIDDEN)
-    context = attention @ v
-    z = h + context @ w["mix"]
-    error = softmax(flat(z) @ w["out"] + w["bias"])
-    error[np.arange(n), following.ravel()] -= 1
-    error /= n
-    dz = (error @ w["out"].T).reshape(z.shape)
-    d_context = dz @ w["mix"].T
-    d_attention = d_context @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=-1, keepdims=True)) * scale
-    dq, dk, dv = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_context
-    dh = dz + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    is_class = (np.arange(len(w["embed"]))[:, None] == seen.ravel()).astype(np.float32)
+def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> dict[str, np.ndarray]:
+    """Slopes of the mean loss over all places of some windows, each of which foretells the next place.
+
+    windows: (windows, WINDOW + 1) classes. Places outside a text are -1: they are read as class 0, and foretell nothing.
+    """
+    seen, following = np.maximum(windows[:, :-1], 0), windows[:, 1:].ravel()
+    real = (windows[:, :-1].ravel() >= 0) & (following >= 0)
+    scale, ones = 1 / np.sqrt(np.float32(WIDTH)), np.ones(WINDOW, np.float32)
+    flat = lambda x: x.reshape(seen.size, -1)
+    h = np.take(w["embed"], seen, axis=0)
+    h += w["place"]
+    maps = np.concatenate([w["query"] * scale, w["key"], w["value"]], axis=1)
+    q, k, v = np.split((flat(h) @ maps).reshape(*seen.shape, -1), 3, axis=-1)
+    attention = q @ k.transpose(0, 2, 1)
+    np.clip(attention, -60, 60, out=attention)
+    attention += HIDDEN
+    np.exp(attention, out=attention)
+    attention /= (attention @ ones)[..., None]
+    context = flat(attention @ v)
+    # The last column carries the bias.
+    z = np.ones((seen.size, WIDTH + 1), np.float32)
+    np.add(flat(h), context @ w["mix"], out=z[:, :-1])
+    error = np.matmul(z, np.concatenate([w["out"], w["bias"][None]]), out=scratch(seen.size, len(w["bias"])))
+    if error.max() > 60:
+        np.minimum(error, 60, out=error)
+    np.exp(error, out=error)
+    total = np.maximum(error @ np.ones(len(w["bias"]), np.float32), 1e-30)
+    error[np.arange(len(error)), following] -= total
+    # Scaling the narrow arrays instead of the errors saves passes over the widest one.
+    share = (real / (total * max(np.count_nonzero(real), 1))).astype(np.float32)[:, None]
+    dz = error @ w["out"].T * share
+    d_out = (z * share).T @ error
+    d_context = (dz @ w["mix"].T).reshape(h.shape)
+    d_scores = d_context @ v.transpose(0, 2, 1)
+    d_scores *= attention
+    d_scores -= attention * (d_scores @ ones)[..., None]
+    d = flat(np.concatenate([d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_context], axis=-1))
+    dh = dz + d @ maps.T
+    d_query, d_key, d_value = np.split(flat(h).T @ d, 3, axis=1)
+    embed, counts = np.zeros_like(w["embed"]), np.bincount(seen.ravel(), minlength=len(w["embed"]))
+    embed[counts > 0] = np.add.reduceat(dh[np.argsort(seen, axis=None, kind="stable")], (np.cumsum(counts) - counts)[counts > 0])
     return {
-        "embed": is_class @ flat(dh), "place": dh.sum(axis=0), "query": flat(h).T @ flat(dq), "key": flat(h).T @ flat(dk), "value": flat(h).T @ flat(dv),
-        "mix": flat(context).T @ flat(dz), "out": flat(z).T @ error, "bias": error.sum(axis=0),
+        "embed": embed, "place": dh.reshape(h.shape).sum(axis=0), "query": d_query * scale, "key": d_key, "value": d_value,
+        "mix": context.T @ dz, "out": d_out[:-1], "bias": d_out[-1],
     }
 
 
 def fit(w: dict[str, np.ndarray], windows: np.ndarray, least_steps: int, rate: float) -> dict[str, np.ndarray]:
-    """Adam steps over (windows, WINDOW + 1) classes, again from the start while there are too few."""
-    w = {n: x.copy() for n, x in w.items()}
-    mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
+    """Adam steps over all of the (windows, WINDOW + 1) classes, again from the start while there are too few."""
+    # One vector of all weights: each step then updates a single array.
+    flat = np.concatenate([x.ravel() for x in w.values()])
+    parts = np.split(flat, np.cumsum([x.size for x in w.values()])[:-1])
+    w = {n: part.reshape(x.shape) for (n, x), part in zip(w.items(), parts)}
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     random = np.random.default_rng(9)
-    steps = max(least_steps, len(windows) // BATCH)
-    order = np.concatenate([random.permutation(len(windows)) for _ in range(steps * BATCH // len(windows) + 1)])
+    steps = max(least_steps, -(-len(windows) // BATCH))
+    order = np.concatenate([random.permutation(len(windows)) for _ in range(-(-steps * BATCH // len(windows)))])
     for step in range(steps):
-        batch = windows[order[step * BATCH : (step + 1) * BATCH]]
-        for n, slope in gradients(w, batch[:, :-1], batch[:, 1:]).items():
-            mean[n] += 0.1 * (slope - mean[n])
-            square[n] += 0.01 * (slope**2 - square[n])
-            fair = (mean[n] / (1 - 0.9 ** (step + 1))) / (np.sqrt(square[n] / (1 - 0.99 ** (step + 1))) + 1e-8)
-            w[n] -= (rate * (1 - 0.9 * step / steps) * fair).astype(np.float32)
+        slopes = gradients(w, windows[order[step * BATCH : (step + 1) * BATCH]])
+        slope = np.concatenate([slopes[n].ravel() for n in w])
+        mean += np.float32(0.1) * (slope - mean)
+        square += np.float32(0.01) * (slope**2 - square)
+        fair = mean / np.float32(1 - 0.9 ** (step + 1)) / (np.sqrt(square / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-8))
+        flat -= np.float32(rate * (1 - 0.9 * step / steps)) * fair
     return w

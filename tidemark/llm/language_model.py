@@ -7,8 +7,8 @@ The attention model works on subwords of the lower-case text. Each frequent subw
 others are grouped by the frequent subword that they follow most typically. At a word's start the
 model gives the class of its first subword. Within the class, the word comes either from the counts
 over all training documents or subword by subword, which also covers words never seen. Training is
-spread over the documents: in each round, every task improves the common weights on a part of its own
-windows, and the weights are averaged.
+spread over the documents and foretells each of their subwords: in each round, every task improves the
+common weights on the next part of its own windows, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -34,12 +34,14 @@ SLICE_CHARS = 1_000_000
 #: Frequent subwords with a class of their own. There are as many classes for others that start a word, and
 #: for others within one.
 FREQUENT = 32
-#: One in so many stretches of SAMPLE_WORDS words is used for training.
-SAMPLED = 16
-SAMPLE_WORDS = 64
+#: Each window is used in one of the rounds.
 ROUNDS = 3
-LEAST_STEPS = 150
-TASK_WINDOWS = 40_000
+LEAST_STEPS = 300
+#: Windows stored in one row.
+ROW_WINDOWS = 32
+COUNTED_ROWS = 2048
+#: Stands for places outside a text.
+OUTSIDE = (1 << 16) - 1
 END_WORD = 0
 #: Share of words that the model spells by subwords rather than taking them from the counts.
 SPELLED = 0.02
@@ -94,14 +96,31 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.searchsorted(blanks[:-1], np.cumsum([0, *map(len, texts)]))
 
 
+def training_windows(tokens: np.ndarray, bounds: np.ndarray, end: int) -> list[np.ndarray]:
+    """Rows of windows, each with one place more, in which every subword and end of the texts is foretold once.
+
+    As in scoring, a text starts in the middle of a window, right after an end.
+    """
+    sizes = np.diff(bounds)
+    spans = -(-(sizes + STRIDE + 2) // WINDOW) * WINDOW
+    starts = np.cumsum(spans) - spans + STRIDE
+    ids = np.full(int(spans.sum()) + 1, OUTSIDE, "<u2")
+    ids[starts] = ids[starts + sizes + 1] = end
+    ids[np.repeat(starts + 1 - bounds[:-1], sizes) + np.arange(len(tokens))] = tokens
+    step = ROW_WINDOWS * WINDOW
+    return [ids[a : a + step + 1] for a in range(0, len(ids) - 1, step)]
+
+
 FACTS = "block long, kind string, key long, n long, ids binary"
 
 
 def gather(block: tuple[pa.Scalar, ...], table: pa.Table, tokenizer: str) -> pa.Table:
-    """What a block knows: `word` and `subword` counts in training documents, and `window` ids.
+    """What a block knows: `word` and `subword` counts in training documents, and all their numbered `window` rows.
 
     Words that only held-out documents have are listed with a count of 0.
     """
+    # The model must not depend on the order in which rows arrive.
+    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     bpe = subword_encoder(tokenizer)
     subwords, found, windows = np.zeros(bpe.end + 1, np.int64), [], []
     for ids, texts in slices(table):
@@ -115,15 +134,7 @@ def gather(block: tuple[pa.Scalar, ...], table: pa.Table, tokenizer: str) -> pa.
         tokens, ends = bpe.encode([t for t, x in zip(texts, learn) if x])
         subwords += np.bincount(tokens, minlength=len(subwords))
         subwords[bpe.end] += learn.sum()
-        parts, edges = [], []
-        for doc, text in ((i, t) for i, t, x in zip(ids, texts, learn) if x):
-            words, first = text.split(" ")[1:], zlib.crc32(f"from {doc}".encode()) % (SAMPLED * SAMPLE_WORDS) - SAMPLE_WORDS + 1
-            for start in range(first, len(words) + 1, SAMPLED * SAMPLE_WORDS):
-                parts.append("".join(" " + w for w in words[max(start, 0) : start + SAMPLE_WORDS]))
-                edges.append((WINDOW * (start <= 0), int(start + SAMPLE_WORDS > len(words))))
-        tokens, ends = bpe.encode(parts)
-        for a, b, (before, after) in zip(ends.tolist(), ends[1:].tolist(), edges):
-            windows.append(np.pad(tokens[a:b], (before, after), constant_values=bpe.end).astype("<u2"))
+        windows += training_windows(tokens, ends, bpe.end)
     words, at = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
     counts = np.bincount(at, np.concatenate([c for _, c in found]).astype(float)).astype(np.int64)
     seen = np.flatnonzero(subwords)
@@ -133,7 +144,7 @@ def gather(block: tuple[pa.Scalar, ...], table: pa.Table, tokenizer: str) -> pa.
         {
             "block": pa.array(np.full(sum(sizes), block[0].as_py()), pa.int64()),
             "kind": pa.array(np.repeat(["word", "subword", "window"], sizes), pa.string()),
-            "key": pa.chunked_array([pa.array(words, pa.int64()), pa.array(seen, pa.int64()), empty(sizes[2], pa.int64())]),
+            "key": pa.chunked_array([pa.array(words, pa.int64()), pa.array(seen, pa.int64()), pa.array(np.arange(sizes[2]))]),
             "n": pa.chunked_array([pa.array(counts), pa.array(subwords[seen]), empty(sizes[2], pa.int64())]),
             "ids": pa.chunked_array([empty(sizes[0] + sizes[1], pa.binary()), pa.array([w.tobytes() for w in windows], pa.binary())]),
         }
@@ -141,14 +152,17 @@ def gather(block: tuple[pa.Scalar, ...], table: pa.Table, tokenizer: str) -> pa.
 
 
 def pair_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(before, subword, n): how often a subword follows each frequent one."""
-    place = np.full(1 << 16, -1)
+    """(before, subword, n): how often a subword follows each frequent one, given by its place among them."""
+    place = np.full(1 << 16, len(frequent), np.int32)
     place[frequent] = np.arange(len(frequent))
+    counts = np.zeros((len(frequent) + 1) << 16, np.int64)
     for batch in batches:
-        found = [np.frombuffer(x, "<u2") for x in batch.column("ids").to_pylist()]
-        pairs = np.concatenate([place[x[:-1]] * (1 << 16) + x[1:] for x in found if len(x) > 1] or [np.zeros(0, np.int64)])
-        pairs, n = np.unique(pairs[pairs >= 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs >> 16), pa.array(pairs & 0xFFFF), pa.array(n)], ["before", "subword", "n"])
+        for start in range(0, len(batch), COUNTED_ROWS):
+            found = [np.frombuffer(x, "<u2") for x in batch.column("ids")[start : start + COUNTED_ROWS].to_pylist()]
+            counts += np.bincount(np.concatenate([(place[x[:-1]] << 16) + x[1:] for x in found]), minlength=len(counts))
+    counts = counts.reshape(-1, 1 << 16)[:-1, :OUTSIDE]
+    before, subword = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(subword), pa.array(counts[before, subword])], ["before", "subword", "n"])
 
 
 def subword_classes(facts: DataFrame, tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,12 +190,13 @@ def subword_classes(facts: DataFrame, tokenizer: str) -> tuple[np.ndarray, np.nd
 
 def train_share(batches: Iterator[pa.RecordBatch], weights: dict[str, np.ndarray], classes: np.ndarray, rate: float) -> Iterator[pa.RecordBatch]:
     """Improve the weights on the windows of one task; yields them with the number of windows."""
-    parts = []
-    for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            x = classes[np.frombuffer(ids, "<u2")]
-            if len(x) > WINDOW:
-                parts.append(np.lib.stride_tricks.sliding_window_view(x, WINDOW + 1)[::STRIDE])
+    known = np.full(1 << 16, -1, np.int8)
+    known[: len(classes)] = classes
+    parts = [
+        np.lib.stride_tricks.sliding_window_view(known[np.frombuffer(ids, "<u2")], WINDOW + 1)[::WINDOW]
+        for batch in batches
+        for ids in batch.column("ids").to_pylist()
+    ]
     if parts:
         windows = np.concatenate(parts)
         flat = np.concatenate([x.ravel() for x in fit(weights, windows, LEAST_STEPS, rate).values()])
@@ -191,12 +206,10 @@ def train_share(batches: Iterator[pa.RecordBatch], weights: dict[str, np.ndarray
 def train(facts: DataFrame, tokenizer: str) -> Model:
     classes, counts, initial = subword_classes(facts, tokenizer)
     weights = initial_weights(3 * FREQUENT)
-    samples = facts.where("kind = 'window'").select("ids")
-    size = samples.agg(F.sum(F.length("ids"))).first()[0] or 0
-    samples = samples.repartition(int(size // (2 * STRIDE * TASK_WINDOWS * ROUNDS)) + 1).select("ids", (F.monotonically_increasing_id() % ROUNDS).alias("round")).checkpoint()
+    windows = facts.where("kind = 'window'")
     for n in range(ROUNDS):
         step = partial(train_share, weights=weights, classes=classes, rate=0.02 / (n + 1))
-        found = samples.where(F.col("round") == n).mapInArrow(step, "windows long, weights array<float>").select("windows", F.posexplode("weights").alias("at", "weight"))
+        found = windows.where(F.col("key") % ROUNDS == n).select("ids").mapInArrow(step, "windows long, weights array<float>").select("windows", F.posexplode("weights").alias("at", "weight"))
         means = found.groupBy("at").agg((F.sum(F.col("windows") * F.col("weight")) / F.sum("windows")).alias("weight")).orderBy("at").collect()
         if means:  # one row a weight
             flat, at = np.array([r["weight"] for r in means], np.float32), 0
@@ -304,7 +317,7 @@ def score_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         return score_block(table, counts, model, tokenizer)
 
-    blocked.groupBy("block").applyInArrow(learn, FACTS).write.parquet(folder)
+    blocked.groupBy("block").applyInArrow(learn, FACTS).write.option("compression", "zstd").parquet(folder)
     facts = spark.read.schema(FACTS).parquet(folder)
     model = train(facts, tokenizer)
     words = facts.where("kind = 'word'").select("block", "key", "n")
