@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.attention import WINDOW, fit, initial_weights
+from tidemark.llm.attention import STRIDE, WIDTH, WINDOW, Predictor, fit, gradients, initial_weights
 from tidemark.llm.bpe import encode_documents, tokenizer_file
 from tidemark.llm.language_model import FREQUENT, OUTSIDE, Model, gather, is_held_out, normal_text, score_documents, subword_encoder, subword_scores
 from tidemark.llm.packing import END_ID, hilbert_keys, pack_documents
@@ -93,6 +93,50 @@ def test_the_model_foretells_what_it_has_learnt():
     assert ids.tolist() == [*cycle, 13] and (chosen[WINDOW:-1] > -0.1).all()
 
 
+def plain_attention(w, seen):
+    """Natural log probability of each class after each place of one window, by the textbook formula."""
+    h = w["embed"][seen] + w["place"]
+    attention = np.tril(np.exp(h @ w["query"] @ (h @ w["key"]).T / np.sqrt(WIDTH)))
+    z = h + attention / attention.sum(axis=1, keepdims=True) @ h @ w["value"] @ w["mix"]
+    logits = z @ w["out"] + w["bias"]
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@pytest.fixture
+def exact_weights():
+    random = np.random.default_rng(3)
+    return {n: x + random.normal(size=x.shape) / 5 for n, x in initial_weights(3 * FREQUENT).items()}
+
+
+def single(w):
+    return {n: x.astype(np.float32) for n, x in w.items()}
+
+
+def test_predictions_equal_the_plain_formula(exact_weights):
+    windows = np.random.default_rng(4).integers(0, 3 * FREQUENT, (150, WINDOW + 1))
+    group = (np.arange(3 * FREQUENT) % 3 == 0).astype(np.float32)
+    seen, following = windows[:, :-1], windows[:, 1 + WINDOW - STRIDE :]
+    chosen, within = Predictor(single(exact_weights), group).log_probabilities(seen, following)
+    want = np.stack([plain_attention(exact_weights, x)[-STRIDE:] for x in seen])
+    assert chosen == pytest.approx(np.take_along_axis(want, following[..., None], 2)[..., 0], abs=1e-4)
+    assert within == pytest.approx(np.log(np.exp(want) @ group), abs=1e-4)
+
+
+def test_slopes_equal_small_steps_of_the_plain_formula(exact_weights):
+    random = np.random.default_rng(6)
+    windows = random.integers(0, 3 * FREQUENT, (50, WINDOW + 1)).astype(np.int8)
+    windows[7, :5] = windows[40, 11:] = -1
+
+    def loss(w):
+        found = [plain_attention(w, np.maximum(x[:-1], 0))[p, x[p + 1]] for x in windows for p in range(WINDOW) if min(x[p], x[p + 1]) >= 0]
+        return -np.mean(found)
+
+    for name, slope in gradients(single(exact_weights), windows).items():
+        step = random.normal(size=slope.shape) * 1e-4
+        up, down = (loss(exact_weights | {name: exact_weights[name] + x}) for x in (step, -step))
+        assert (slope * step).sum() == pytest.approx((up - down) / 2, rel=1e-3, abs=1e-8), name
+
+
 def test_a_score_does_not_depend_on_other_documents(spark, docs):
     # The last text has white space that parts its words for the tokenizer only.
     known = [r.text for r in docs.collect() if r.text][:30]

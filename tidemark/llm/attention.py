@@ -16,6 +16,9 @@ STRIDE = WINDOW // 2
 WIDTH = 16
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 BATCH = 128
+#: Places whose classes are weighed at once: so few that the numbers stay in a core's own cache.
+ROWS = 512
+LOG2_E = np.float32(np.log2(np.e))
 
 
 def initial_weights(classes: int) -> dict[str, np.ndarray]:
@@ -24,37 +27,61 @@ def initial_weights(classes: int) -> dict[str, np.ndarray]:
     return {n: (random.normal(size=s) * (0 if n == "bias" else 0.25)).astype(np.float32) for n, s in shapes.items()}
 
 
-def log_probabilities(
-    w: dict[str, np.ndarray], seen: np.ndarray, following: np.ndarray, group: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of what follows each window's STRIDE last places, and of a group of classes there.
+def merged(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What turns a place into its query for other places, and the places that it attends to into what they add to it."""
+    return w["query"] @ w["key"].T / np.sqrt(np.float32(WIDTH)), w["value"] @ w["mix"]
 
-    seen: (windows, WINDOW) classes. following: (windows, STRIDE) classes. group: 1 for each class in it, else 0.
+
+class Predictor:
+    """Foretells what follows the STRIDE last places of windows, with fixed weights.
+
+    group: 1 for each class in it, else 0.
     """
-    # What a place gives depends on its class and position only: there are few of those, so each is worked out once.
-    kinds = (w["embed"] + w["place"][:, None]).reshape(-1, WIDTH)
-    at = seen + np.arange(WINDOW) * len(w["embed"])
-    keys, values = (np.take(kinds @ x, at, axis=0) for x in (w["key"], w["value"] @ w["mix"]))
-    queries, late = (np.take(x, at[:, STRIDE:], axis=0) for x in (kinds @ (w["query"] / np.sqrt(np.float32(WIDTH))), kinds))
-    scores = queries @ keys.transpose(0, 2, 1)
-    scores += HIDDEN[STRIDE:]
-    np.exp(np.minimum(scores, 60, out=scores), out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
-    z = late + scores @ values
+
+    def __init__(self, w: dict[str, np.ndarray], group: np.ndarray):
+        asks, self.adds = merged(w)
+        # What a place gives depends on its class and position only: there are few of those, so each is worked out once.
+        self.places = (w["embed"] + w["place"][:, None]).reshape(-1, WIDTH)
+        self.queries = self.places @ asks
+        self.out, self.bias = w["out"] * LOG2_E, w["bias"] * LOG2_E
+        self.sums = np.exp(w["bias"])[:, None] * np.column_stack([np.ones_like(group), group])
+
+    def log_probabilities(self, seen: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of what follows each window's STRIDE last places, and of the group there.
+
+        seen: (windows, WINDOW) classes. following: (windows, STRIDE) classes.
+        """
+        at, following = seen + np.arange(WINDOW) * len(self.bias), following.ravel()
+        h = np.take(self.places, at, axis=0)
+        # Many small products are much faster with a turned copy than with a turned view on their right.
+        attention = np.take(self.queries, at[:, STRIDE:], axis=0) @ h.transpose(0, 2, 1).copy()
+        np.minimum(attention, 60, out=attention)
+        attention += HIDDEN[STRIDE:]
+        np.exp(attention, out=attention)
+        z = (attention @ h).reshape(-1, WIDTH) @ self.adds
+        z /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32))[:, None]
+        z += h[:, STRIDE:].reshape(-1, WIDTH)
+        chosen, sums = np.empty(len(z), np.float32), np.empty((len(z), 2), np.float32)
+        for a in range(0, len(z), ROWS):
+            part = slice(a, a + ROWS)
+            powers = exponents(z[part], self.out)
+            chosen[part] = powers[np.arange(len(powers)), following[part]]
+            np.matmul(np.exp2(powers, out=powers), self.sums, out=sums[part])
+        total, within = np.log2(np.maximum(sums, 1e-30)).T
+        chosen += self.bias[following]
+        return tuple((x - total).reshape(-1, STRIDE) / LOG2_E for x in (chosen, within))
+
+
+def exponents(z: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """z @ out, bounded so that sums of powers stay finite. The result is valid until the next call."""
     # The largest array is written in place again and again; new memory for it would cost more than the product.
-    logits = np.matmul(z.reshape(-1, WIDTH), w["out"], out=scratch(z.size // WIDTH, len(group)))
-    logits += w["bias"]
-    if logits.max() > 60:
-        np.minimum(logits, 60, out=logits)
-    chosen = logits[np.arange(len(logits)), following.ravel()]
-    np.exp(logits, out=logits)
-    total, within = np.log(np.maximum(logits @ np.column_stack([np.ones_like(group), group]), 1e-30)).T
-    return (chosen - total).reshape(following.shape), (within - total).reshape(following.shape)
+    result = np.matmul(z, out, out=scratch(out.shape[1])[: len(z)])
+    return np.minimum(result, 60 * LOG2_E, out=result) if result.max() > 60 * LOG2_E else result
 
 
 @lru_cache(4)
-def scratch(rows: int, columns: int) -> np.ndarray:
-    return np.empty((rows, columns), np.float32)
+def scratch(columns: int) -> np.ndarray:
+    return np.empty((ROWS, columns), np.float32)
 
 
 def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> dict[str, np.ndarray]:
@@ -62,48 +89,65 @@ def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> dict[str, np.nda
 
     windows: (windows, WINDOW + 1) classes. Places outside a text are -1: they are read as class 0, and foretell nothing.
     """
-    seen, following = np.maximum(windows[:, :-1], 0), windows[:, 1:].ravel()
+    read, following = np.maximum(windows[:, :-1], 0), windows[:, 1:].ravel().astype(np.intp)
     real = (windows[:, :-1].ravel() >= 0) & (following >= 0)
-    scale, ones = 1 / np.sqrt(np.float32(WIDTH)), np.ones(WINDOW, np.float32)
-    flat = lambda x: x.reshape(seen.size, -1)
-    h = np.take(w["embed"], seen, axis=0)
+    flat = lambda x: x.reshape(read.size, -1)
+    asks, adds = merged(w)
+    h = np.take(w["embed"], read, axis=0)
     h += w["place"]
-    maps = np.concatenate([w["query"] * scale, w["key"], w["value"]], axis=1)
-    q, k, v = np.split((flat(h) @ maps).reshape(*seen.shape, -1), 3, axis=-1)
-    attention = q @ k.transpose(0, 2, 1)
+    # Many small products are much faster with a turned copy than with a turned view on their right.
+    turned = h.transpose(0, 2, 1).copy()
+    queries = (flat(h) @ asks).reshape(h.shape)
+    attention = queries @ turned
     np.clip(attention, -60, 60, out=attention)
     attention += HIDDEN
     np.exp(attention, out=attention)
-    attention /= (attention @ ones)[..., None]
-    context = flat(attention @ v)
-    # The last column carries the bias.
-    z = np.ones((seen.size, WIDTH + 1), np.float32)
-    np.add(flat(h), context @ w["mix"], out=z[:, :-1])
-    error = np.matmul(z, np.concatenate([w["out"], w["bias"][None]]), out=scratch(seen.size, len(w["bias"])))
-    if error.max() > 60:
-        np.minimum(error, 60, out=error)
-    np.exp(error, out=error)
-    total = np.maximum(error @ np.ones(len(w["bias"]), np.float32), 1e-30)
-    error[np.arange(len(error)), following] -= total
-    # Scaling the narrow arrays instead of the errors saves passes over the widest one.
-    share = (real / (total * max(np.count_nonzero(real), 1))).astype(np.float32)[:, None]
-    dz = error @ w["out"].T * share
-    d_out = (z * share).T @ error
-    d_context = (dz @ w["mix"].T).reshape(h.shape)
-    d_scores = d_context @ v.transpose(0, 2, 1)
+    attention /= (flat(attention) @ np.ones(WINDOW, np.float32)).reshape(*read.shape, 1)
+    context = flat(attention @ h)
+    z = context @ adds
+    z += flat(h)
+    # exp(x + bias) = exp(x) * exp(bias): the second factor is left to the narrow arrays, which saves passes over the widest one.
+    out, lift = w["out"] * LOG2_E, np.exp(w["bias"])
+    back, lifted = (w["out"] * lift).T.copy(), lift[following]
+    share = real / np.float32(max(np.count_nonzero(real), 1))
+    # Places that foretell nothing have no share, so any class will do for them.
+    starts, following = np.arange(ROWS) * len(lift), np.maximum(following, 0)
+    dz, d_out, d_bias = np.empty_like(z), np.zeros_like(out), np.zeros_like(lift)
+    for a in range(0, len(z), ROWS):
+        part = slice(a, a + ROWS)
+        error = exponents(z[part], out)
+        np.exp2(error, out=error)
+        total = np.maximum(error @ lift, 1e-30)
+        error.ravel()[starts[: len(error)] + following[part]] -= total / lifted[part]
+        share[part] /= total
+        np.matmul(error, back, out=dz[part])
+        d_out += (z[part] * share[part, None]).T @ error
+        d_bias += share[part] @ error
+    dz *= share[:, None]
+    d_context = dz @ adds.T
+    d_scores = d_context.reshape(h.shape) @ turned
+    d_scores -= ((d_context * context) @ np.ones(WIDTH, np.float32)).reshape(*read.shape, 1)
     d_scores *= attention
-    d_scores -= attention * (d_scores @ ones)[..., None]
-    d = flat(np.concatenate([d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_context], axis=-1))
-    dh = dz + d @ maps.T
-    d_query, d_key, d_value = np.split(flat(h).T @ d, 3, axis=1)
-    embed, counts = np.zeros_like(w["embed"]), np.bincount(seen.ravel(), minlength=len(w["embed"]))
-    embed[counts > 0] = np.add.reduceat(dh[np.argsort(seen, axis=None, kind="stable")], (np.cumsum(counts) - counts)[counts > 0])
+    d_queries = flat(d_scores @ h)
+    dh = d_queries @ asks.T
+    dh += dz
+    dh += flat(d_scores.transpose(0, 2, 1) @ queries)
+    dh += flat(attention.transpose(0, 2, 1) @ d_context.reshape(h.shape))
+    d_asks, d_adds = product_of_rows(flat(h), d_queries) / np.sqrt(np.float32(WIDTH)), product_of_rows(context, dz)
+    embed, counts = np.zeros_like(w["embed"]), np.bincount(read.ravel(), minlength=len(w["embed"]))
+    embed[counts > 0] = np.add.reduceat(np.take(dh, np.argsort(read, axis=None, kind="stable"), axis=0), (np.cumsum(counts) - counts)[counts > 0])
     return {
-        "embed": embed, "place": dh.reshape(h.shape).sum(axis=0), "query": d_query * scale, "key": d_key, "value": d_value,
-        "mix": context.T @ dz, "out": d_out[:-1], "bias": d_out[-1],
+        "embed": embed, "place": (np.ones(len(h), np.float32) @ dh.reshape(len(h), -1)).reshape(WINDOW, WIDTH),
+        "query": d_asks @ w["key"], "key": d_asks.T @ w["query"], "value": d_adds @ w["mix"].T, "mix": w["value"].T @ d_adds,
+        "out": d_out * lift, "bias": d_bias * lift,
     }
 
 
+def product_of_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """x.T @ y, a part of the many rows at a time."""
+    return sum(x[a : a + ROWS].T @ y[a : a + ROWS] for a in range(0, len(x), ROWS))
+
+
 def fit(w: dict[str, np.ndarray], windows: np.ndarray, least_steps: int, rate: float) -> dict[str, np.ndarray]:
     """Adam steps over all of the (windows, WINDOW + 1) classes, again from the start while there are too few."""
     # One vector of all weights: each step then updates a single array.

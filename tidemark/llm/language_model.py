@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.attention import STRIDE, WINDOW, fit, initial_weights, log_probabilities
+from tidemark.llm.attention import STRIDE, WINDOW, Predictor, fit, initial_weights
 from tidemark.llm.batches import run_hasher
 from tidemark.llm.bpe import tokenizer_file
 from tidemark.llm.packing import WholeWordEncoder
@@ -234,12 +234,13 @@ def subword_scores(model: Model, tokens: np.ndarray, bounds: np.ndarray, end: in
     classes = model.classes[ids]
     group = np.zeros(3 * FREQUENT, np.float32)
     group[model.classes[model.initial]] = 1
+    predictor = Predictor(model.weights, group)
     chosen, begins = (np.zeros(following.shape, np.float32) for _ in range(2))
     for a in range(0, len(text), SCORED_WINDOWS):
         part = slice(a, a + SCORED_WINDOWS)
         # The last place of a window foretells what follows it.
         seen = classes[following[part, :1] + np.arange(STRIDE - WINDOW - 1, STRIDE - 1)]
-        chosen[part], begins[part] = log_probabilities(model.weights, seen, classes[following[part]], group)
+        chosen[part], begins[part] = predictor.log_probabilities(seen, classes[following[part]])
     return ids[following[real]], chosen[real] / np.log(10), begins[real] / np.log(10)
 
 
@@ -282,7 +283,9 @@ def score_block(table: pa.Table, counts: pa.Table, model: Model, tokenizer: str)
     ends = n[np.searchsorted(words, END_WORD)] if len(words) else 0
     for ids, texts in slices(table):
         hashes, bounds = words_of(texts)
-        known = n[np.searchsorted(words, hashes)] if len(hashes) else np.zeros(0)
+        # Looking words up in their order is much faster: neighbours are found near each other.
+        known, order = np.zeros(len(hashes)), np.argsort(hashes)
+        known[order] = n[np.searchsorted(words, hashes[order])]
         sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
         tokens, token_bounds = bpe.encode(texts)
         values = [
